@@ -1,41 +1,68 @@
-"""Small storage helpers for resumable jobs: path checks through the Hadoop
-file system of the session, and append-only commit logs.
-
-A commit log is a folder of JSON records, one per applied unit of work (an
-extract file, a load date). A unit's output is written first, to a location
-that depends only on the unit, and the record is appended last. A reader
-trusts only units that have a record, and a rerun redoes any unit without
-one, overwriting its half-written output. The logs hold one small row per
-unit, so reading them on the driver is bounded by the number of units, not
-by the data.
+"""Small storage helpers for resumable jobs: path checks and commit logs through
+the Hadoop file system of the session, and idempotent partition writes.
+
+A commit log is a folder of marker files, one per applied unit of work (an
+extract file, a load date), each holding a small JSON record. A unit's output
+is written first, to a location that depends only on the unit, and its marker
+is created last. A reader trusts only units that have a marker, and a rerun
+redoes any unit without one, overwriting its half-written output. Markers are
+created and listed with file-system calls, not Spark jobs; their number is
+bounded by the number of units, not by the data.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The records of a commit log, or an empty frame when nothing is committed."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(path)
+class CommitLog:
+    """Marker files named by unit, each with a JSON record."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
 
+    def records(self) -> dict[str, dict]:
+        hpath, fs = _fs(self.spark, self.path)
+        if not fs.exists(hpath):
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        out = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith((".", "_")):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            out[unquote(name[: -len(".json")])] = json.loads(text)
+        return out
 
-def append_log(spark: SparkSession, path: str, rows: Sequence[tuple], schema: T.StructType) -> None:
-    """Append records to a commit log as one small JSON file."""
-    if rows:
-        spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").json(path)
+    def commit(self, unit: str, record: dict) -> None:
+        """Create the marker of ``unit``; the write is a single small file."""
+        hpath, fs = _fs(self.spark, f"{self.path}/{quote(unit, safe='')}.json")
+        stream = fs.create(hpath, True)
+        try:
+            stream.write(bytearray(json.dumps(record, sort_keys=True, default=str).encode("utf-8")))
+        finally:
+            stream.close()
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -17,13 +17,15 @@ written after it, so a restart loads exactly the files without a record.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.functions.scalars import parse_mdy
-from lakeforge.operators.storage import append_log, read_log, write_partitions
+from lakeforge.operators.storage import CommitLog, write_partitions
 from lakeforge.session import state_folder
 from lakeforge.sources.tables import read_table, table_path
 
@@ -108,13 +110,25 @@ class ExtractStore:
         self.root = root
         self.lines_path = f"{root}/lines"
         self.quarantine_path = f"{root}/quarantine"
-        self.log_path = f"{root}/_committed_files"
+        self.log = CommitLog(spark, f"{root}/_committed_files")
+        self._records: dict[str, dict] | None = None
+
+    def records(self) -> dict[str, dict]:
+        """Commit records per file: load date, lines read and lines rejected."""
+        if self._records is None:
+            self._records = self.log.records()
+        return self._records
 
     def file_log(self) -> DataFrame:
-        return read_log(self.spark, self.log_path, FILE_LOG_SCHEMA)
+        rows = [(name, dt.date.fromisoformat(r["load_date"]), r["lines_read"], r["lines_rejected"])
+                for name, r in sorted(self.records().items())]
+        return self.spark.createDataFrame(rows, FILE_LOG_SCHEMA)
 
     def committed_files(self) -> list[str]:
-        return [r.source_file for r in self.file_log().select("source_file").distinct().collect()]
+        return sorted(self.records())
+
+    def load_dates(self) -> list[dt.date]:
+        return sorted({dt.date.fromisoformat(r["load_date"]) for r in self.records().values()})
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         files = self.committed_files()
@@ -156,9 +170,10 @@ class ExtractStore:
                           F.count("reason").alias("lines_rejected")).collect())
         finally:
             validated.unpersist()
-        append_log(self.spark, self.log_path,
-                   [(r.source_file, r.load_date, r.lines_read, r.lines_rejected) for r in stats],
-                   FILE_LOG_SCHEMA)
+        for r in stats:
+            self.log.commit(r.source_file, {"load_date": r.load_date.isoformat(),
+                                            "lines_read": r.lines_read, "lines_rejected": r.lines_rejected})
+        self._records = None
         return names
 
 
