@@ -193,3 +193,25 @@ def extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every pending extract file and return all committed rejected rows."""
     return extract_store(spark, folder).quarantine().drop("load_date")
+
+
+def read_extract_csv(spark: SparkSession, path: str, encoding: str = "windows-1252") -> DataFrame:
+    """Read extract CSV files exactly as delivered.
+
+    Columns bind by position to the declared schema (the header line is
+    skipped, not used for names); text is decoded from ``encoding``; a doubled
+    quote inside a quoted field is a literal quote; surrounding spaces are
+    kept; an empty unquoted field is NULL while ``""`` stays an empty string;
+    and one malformed row fails the whole read. Files laid out as ``source_file=<name>/`` folders carry that
+    name as a column. Spark 4 only decodes legacy single-byte charsets such as
+    Windows-1252 with ``spark.sql.legacy.javaCharsets`` enabled.
+    """
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    schema = T.StructType([T.StructField(n, T.StringType() if n in ("order_date", "ship_date") else t, True)
+                           for n, t in SOURCE_FIELDS])
+    return (spark.read.schema(schema)
+            .option("header", True).option("encoding", encoding).option("quote", '"').option("escape", '"')
+            .option("mode", "FAILFAST").option("enforceSchema", True).option("nullValue", None)
+            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
