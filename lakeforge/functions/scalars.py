@@ -42,13 +42,6 @@ def differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return out
 
 
-def all_equal_null_safe(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    out = F.lit(True)
-    for a, b in zip(left, right, strict=True):
-        out = out & a.eqNullSafe(b)
-    return out
-
-
 def date_key(d: str | Column) -> Column:
     """A date as the integer ``YYYYMMDD``."""
     c = col(d)
@@ -60,10 +53,6 @@ def month_name_padded(d: str | Column) -> Column:
     return F.rpad(F.date_format(col(d), "MMMM"), 9, " ")
 
 
-def first_of_month(d: str | Column) -> Column:
-    return F.trunc(col(d), "month")
-
-
 # Month/day/year text: one or two digit month and day, four digit year.
 MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import round_half_even
 from lakeforge.operators.stats import approx_quantiles, describe
-from lakeforge.session import checkpoint_root
+from lakeforge.session import state_folder
 from lakeforge.sources.census import census_people, write_clean_census
+from lakeforge.sources.tables import table_path
 
 HIGH = ">50K"
 LOW = "<=50K"
@@ -54,7 +55,7 @@ WITH census AS (
 
 def census_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the census table, write it to the work folder and return the written copy."""
-    target = f"{checkpoint_root(spark)}/tables/census_clean"
+    target = f"{state_folder(spark, 'census', table_path(folder, 'census_people'))}/census_clean"
     write_clean_census(census_people(spark, folder), target)
     return spark.read.parquet(target)
 

@@ -286,11 +286,15 @@ def publish_star(wh: Warehouse) -> str | None:
     run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{len(dates):05d}"
     base = f"{wh.root}/published/{run_id}"
     customers, products, locations = wh.customers(), wh.products(), wh.locations()
-    add_surrogate_key(customers, "customer_sk", 1).write.mode("overwrite").parquet(f"{base}/dim_customer")
-    add_surrogate_key(products, "product_sk", 1).write.mode("overwrite").parquet(f"{base}/dim_product")
-    (add_surrogate_key(locations.drop("load_date"), "location_sk", 1)
-     .write.mode("overwrite").parquet(f"{base}/dim_location"))
-    date_dimension(wh.orders()).write.mode("overwrite").parquet(f"{base}/dim_date")
+    writes = [
+        (add_surrogate_key(customers, "customer_sk", 1), "dim_customer"),
+        (add_surrogate_key(products, "product_sk", 1), "dim_product"),
+        (add_surrogate_key(locations.drop("load_date"), "location_sk", 1), "dim_location"),
+        (date_dimension(wh.orders()), "dim_date"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for job in [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}") for df, name in writes]:
+            job.result()
     spark = wh.spark
     dc, dp = spark.read.parquet(f"{base}/dim_customer"), spark.read.parquet(f"{base}/dim_product")
     dl, dd = spark.read.parquet(f"{base}/dim_location"), spark.read.parquet(f"{base}/dim_date")
@@ -322,11 +326,14 @@ def publish_star(wh: Warehouse) -> str | None:
         "dim_product.current_unique": checks.unique_violations(
             dp.where("is_current"), ["product_id", *PRODUCT_ATTRS]),
     }
-    failed = {name: checks.violation_count(df) for name, df in problems.items()}
-    widths = {**{c: w for c, w in DECLARED_WIDTHS.items()}, **STAR_LOCATION_WIDTHS}
-    width_report = [(f"{name}.width", checks.violation_count(checks.width_violations(df, widths)))
-                    for name, df in [("dim_customer", dc), ("dim_product", dp), ("dim_location", dl)]]
-    report = [(k, v) for k, v in failed.items()] + width_report
+    widths = {**DECLARED_WIDTHS, **STAR_LOCATION_WIDTHS}
+    reported = {f"{name}.width": checks.width_violations(df, widths)
+                for name, df in [("dim_customer", dc), ("dim_product", dp), ("dim_location", dl)]}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = {name: pool.submit(checks.violation_count, df) for name, df in {**problems, **reported}.items()}
+        counted = {name: job.result() for name, job in counts.items()}
+    failed = {name: counted[name] for name in problems}
+    report = list(counted.items())
     spark.createDataFrame(report, "check string, violations long").coalesce(1).write.mode(
         "overwrite").json(f"{base}/_checks")
     bad = {k: v for k, v in failed.items() if v}

@@ -53,3 +53,19 @@ def test_age_deciles_within_rank_error(spark, odd):
             target = -(-p * n // 1)
             ranks = [k + 1 for k, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_census_csv_header_names_columns(spark, tmp_path):
+    # Made-up census rows for the test, with hyphenated header names and stray spaces.
+    (tmp_path / "adult.csv").write_text(
+        "age,workclass,education-num,marital-status,sex,hours-per-week,native-country,salary\n"
+        "39, State-gov,13, Never-married, Male,40, United-States, <=50K\n"
+        "50,?,13,Married-civ-spouse,Female ,13,,>50K\n")
+    from lakeforge.sources.census import read_census_csv
+    df = read_census_csv(spark, str(tmp_path))
+    assert df.columns == ["age", "workclass", "education_num", "marital_status", "sex", "hours_per_week",
+                          "native_country", "salary"]
+    rows = df.orderBy("age").collect()
+    assert rows[0].workclass == "State-gov" and rows[0].sex == "Male" and rows[0].salary == "<=50K"
+    assert rows[1].workclass == "?" and rows[1].sex == "Female" and rows[1].native_country is None
+    assert dict(df.dtypes)["age"] in ("int", "bigint")

@@ -94,3 +94,28 @@ def test_diagonal_product_overflow_is_null(spark):
     assert int(row.p) == 10 ** 36
     df3 = spark.createDataFrame([(1, [10 ** 18] * 9)], "id long, v array<bigint>")
     assert df3.select(arrays.product_of_nonzero(arrays.diagonal("v", 3)).alias("p")).collect()[0].p is None
+
+
+def test_sequences_with_a_hot_key_match_python(spark):
+    import itertools
+    import random
+
+    from lakeforge.operators.sequences import with_positions
+
+    rng = random.Random(3)
+    rows, event = [], 0
+    for key, n in [(1, 4000), (2, 30), (3, 1)]:
+        for _ in range(n):
+            event += 1
+            rows.append((key, rng.randint(0, 10 ** 6), event, rng.choice([0, 1, 2, None])))
+    df = spark.createDataFrame(rows, "k long, ts long, event_id long, value long")
+    seq = with_positions(df, "k", [F.asc("ts"), F.asc("event_id")]).select("k", "pos", "value")
+    runs = run_length_encode(seq, "k", "pos", "value").collect()
+    after = {r.k: r.result for r in max_after_value(seq, "k", "pos", "value", 0).collect()}
+    for key in (1, 2, 3):
+        values = [v for _, _, _, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))]
+        expected = [(v, len(list(g))) for v, g in itertools.groupby(values)]
+        got = [(r.value, r.length) for r in sorted((r for r in runs if r.k == key), key=lambda r: r.run_no)]
+        assert got == expected
+        following = [b for a, b in zip(values, values[1:]) if a == 0 and b is not None]
+        assert after[key] == (max(following) if following else None)
