@@ -178,7 +178,12 @@ class Warehouse:
             complete = complete & F.col(c).isNotNull()
         keyed = bound.where(complete).dropDuplicates(LINE_KEY)
         if stored_orders is not None:
-            keyed = keyed.join(stored_orders.where(complete).select(*LINE_KEY), LINE_KEY, "left_anti")
+            # Only stored lines of orders present in the batch can conflict; the semi join on the
+            # batch's order ids filters the stored table before the eleven-column comparison.
+            batch_orders = keyed.select("order_id").distinct()
+            stored = (stored_orders.where(complete).select(*LINE_KEY)
+                      .join(batch_orders, "order_id", "left_semi"))
+            keyed = keyed.join(stored, LINE_KEY, "left_anti")
         return keyed.unionByName(bound.where(~complete))
 
     def _mart_rows(self, batch, customers, products, locations, stored_orders, first: bool) -> DataFrame:
@@ -187,7 +192,9 @@ class Warehouse:
             customers = customers.where("is_current")
             products = products.where("is_current")
             if stored_orders is not None:
-                lines = lines.join(stored_orders.select("order_id").distinct(), "order_id", "left_anti")
+                batch_orders = lines.select("order_id").distinct()
+                known = stored_orders.select("order_id").join(batch_orders, "order_id", "left_semi")
+                lines = lines.join(known, "order_id", "left_anti")
         bound = (lines.join(customers.select("customer_pk", "customer_id"), "customer_id")
                  .join(products.select("product_pk", "product_id"), "product_id"))
         return self._bind_locations(bound, locations, "inner").select(*LINE_KEY)

@@ -23,11 +23,17 @@ RESULT_SCHEMA = "store_id bigint, day date, payments bigint, revenue decimal(25,
 
 
 def store_revenue_stream(spark: SparkSession, landing: str, folder: str, root: str,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Process every payment file available in ``landing`` against the rental tables of ``folder``."""
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Process every payment file available in ``landing`` against the rental tables of ``folder``.
+
+    ``files_per_batch`` caps the files per micro-batch; by default each
+    micro-batch takes everything that has landed.
+    """
     ensure_scalable_state(spark)
-    payments = (spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(landing))
+    reader = spark.readStream.schema(PAYMENT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    payments = reader.option("recursiveFileLookup", True).parquet(landing)
     rental = read_table(spark, folder, "rental").select("rental_id", "inventory_id")
     inventory = read_table(spark, folder, "inventory").select("inventory_id", "store_id")
     totals = (payments.join(rental, "rental_id").join(inventory, "inventory_id")

@@ -127,3 +127,30 @@ def test_mart_orders_and_sales(spark, case):
     assert sales.count() == len(got)
     summary = mart.mart_warehouse_load(spark, folder).collect()
     assert sum(r.orders_added for r in summary) == len(got)
+
+
+def test_star_load_resumes_after_a_stop(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeforge.plans.warehouse import Warehouse, publish_star
+    from lakeforge.sources.extract import ExtractStore
+    from lakeforge.sources.tables import read_table
+
+    raw = read_table(spark, small, "retail_extract")
+    files = [r.source_file for r in raw.select("load_date", "source_file").distinct()
+             .orderBy("load_date", "source_file").collect()]
+    store = ExtractStore(spark, str(tmp_path / "extract"))
+    wh = Warehouse(spark, str(tmp_path / "star"), "star")
+    store.ingest(raw.where(F.col("source_file").isin(files[:5])))
+    assert len(wh.run(store)) == 5
+    store = ExtractStore(spark, str(tmp_path / "extract"))
+    assert store.ingest(raw) == files[5:]
+    wh = Warehouse(spark, str(tmp_path / "star"), "star")
+    assert len(wh.run(store)) == len(files) - 5
+    assert wh.run(store) == []
+    publish_star(wh)
+    expected = ref.load(_kept(small), "star")
+    got = [r.asDict() for r in wh.customers().collect()]
+    assert _versions(got, "customer_id", ref.CUST) == _versions(expected[0], "customer_id", ref.CUST)
+    orders = [tuple(r[c] for c in ORDER_ATTRS) for r in wh.bound_orders().select(*ORDER_ATTRS).collect()]
+    assert _bag(orders) == _bag(ref.bound_order_tuples(*expected))
