@@ -34,7 +34,8 @@ def is_test_row(person_id: str = "person_id"):
 
 
 def salary_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=[f"{c}_num" for c in NUMERIC], outputCols=[f"{c}_imp" for c in NUMERIC])
@@ -42,7 +43,7 @@ def salary_pipeline() -> Pipeline:
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001,
                                standardization=True)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, model])
 
 
 def _prepared(df: DataFrame) -> DataFrame:

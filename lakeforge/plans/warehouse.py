@@ -4,7 +4,8 @@ sales mart.
 Batches are the ingested lines grouped by load date and applied in ascending
 order, each exactly once. A batch writes a new snapshot of the customer and
 product dimensions, appends its new locations and order lines as partitions
-of their tables, and is committed last; a rerun applies only uncommitted load
+of their tables (order lines by load date and order month, so later batches
+read only the stored months they can conflict with), and is committed last; a rerun applies only uncommitted load
 dates and overwrites any half-written output of an interrupted one.
 
 The two loads bind order lines differently:
@@ -154,7 +155,9 @@ class Warehouse:
             rows = add_surrogate_key(rows, "order_pk", ordinal).select("order_pk", *LINE_KEY)
         else:
             rows = self._mart_rows(batch, customers, products, locations, stored_orders, previous is None)
-        write_partitions(rows.withColumn("load_date", F.lit(load_date)), f"{self.root}/orders", ["load_date"])
+        write_partitions(rows.withColumn("load_date", F.lit(load_date))
+                         .withColumn("order_month", F.trunc("order_date", "month")),
+                         f"{self.root}/orders", ["load_date", "order_month"])
         self.batch_log.commit(load_date.isoformat(), {"committed_at": time.time()})
         self._dates = None
 
@@ -178,10 +181,11 @@ class Warehouse:
             complete = complete & F.col(c).isNotNull()
         keyed = bound.where(complete).dropDuplicates(LINE_KEY)
         if stored_orders is not None:
-            # Only stored lines of orders present in the batch can conflict; the semi join on the
-            # batch's order ids filters the stored table before the eleven-column comparison.
+            # Only stored lines of the batch's order months and order ids can conflict: the month
+            # list prunes stored partitions, and the semi join filters what is read.
+            months = [r[0] for r in batch.select(F.trunc("order_date", "month")).distinct().collect()]
             batch_orders = keyed.select("order_id").distinct()
-            stored = (stored_orders.where(complete).select(*LINE_KEY)
+            stored = (stored_orders.where(F.col("order_month").isin(months) & complete).select(*LINE_KEY)
                       .join(batch_orders, "order_id", "left_semi"))
             keyed = keyed.join(stored, LINE_KEY, "left_anti")
         return keyed.unionByName(bound.where(~complete))

@@ -148,7 +148,7 @@ class ExtractStore:
     def ingest(self, raw: DataFrame) -> list[str]:
         """Validate and store the files of ``raw`` that are not committed yet.
 
-        Returns the newly committed file names. The pending rows are validated
+        Returns the newly committed file names in load order. The pending rows are validated
         once and kept on executors while both outputs are written.
         """
         typed = typed_extract(raw)
@@ -156,10 +156,10 @@ class ExtractStore:
         pending_files = typed.select("source_file", "load_date").distinct()
         if done:
             pending_files = pending_files.where(~F.col("source_file").isin(done))
-        pending = [(r.source_file, r.load_date) for r in pending_files.collect()]
+        pending = sorted((r.load_date, r.source_file) for r in pending_files.collect())
         if not pending:
             return []
-        names = [f for f, _ in pending]
+        names = [f for _, f in pending]
         validated = validate(typed.where(F.col("source_file").isin(names))).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:

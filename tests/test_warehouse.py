@@ -154,3 +154,65 @@ def test_star_load_resumes_after_a_stop(spark, small, tmp_path):
     assert _versions(got, "customer_id", ref.CUST) == _versions(expected[0], "customer_id", ref.CUST)
     orders = [tuple(r[c] for c in ORDER_ATTRS) for r in wh.bound_orders().select(*ORDER_ATTRS).collect()]
     assert _bag(orders) == _bag(ref.bound_order_tuples(*expected))
+
+
+# A hand-sized two-batch extract, made up for the test. Expected counts are
+# worked out by hand from the load rules.
+HAND_ROWS = [
+    # load date, row_id, order, order date, customer, segment, product, name, postal code, sales
+    ("2024-01-01", 1, "O1", "1/5/2023", "C1", "Consumer", "P1", "Desk", "01001", 10),
+    ("2024-01-01", 2, "O1", "1/5/2023", "C1", "Consumer", "P1", "Desk", "01001", 10),
+    ("2024-01-01", 3, "O2", "2/1/2023", "C2", "Corporate", "P2", "Lamp", "01001", 20),
+    ("2024-01-01", 4, "O3", "3/1/2023", "C2", "Corporate", "P2", "Lamp XL", "02002", 30),
+    ("2024-01-01", 5, "O4", "4/1/2023", "C2", "Corporate", "P1", "Desk", None, 40),
+    ("2024-02-01", 3, "O2", "2/1/2023", "C2", "Corporate", "P2", "Lamp", "01001", 20),
+    ("2024-02-01", 6, "O2", "2/1/2023", "C2", "Corporate", "P1", "Desk", "01001", 50),
+    ("2024-02-01", 7, "O5", "5/1/2023", "C1", "Home Office", "P1", "Desk", "01001", 60),
+    ("2024-02-01", 8, "O6", "6/1/2023", "C3", "Consumer", "P3", "Pen", "03003", 70),
+]
+
+
+@pytest.fixture(scope="module")
+def hand_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hand")
+    rows = [(row_id, order, od, od, "Standard", cust, f"Name {cust}", seg, "XX", "Town", "State", postal,
+             "East", prod, "Cat", "Sub", name, Decimal(sales), 1, Decimal("0.00"), Decimal("1.0000"),
+             f"extract_{load.replace('-', '')}.csv", dt.date.fromisoformat(load))
+            for load, row_id, order, od, cust, seg, prod, name, postal, sales in HAND_ROWS]
+    schema = ("row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, "
+              "customer_id string, customer_name string, segment string, country string, city string, "
+              "state string, postal_code string, region string, product_id string, category string, "
+              "sub_category string, product_name string, sales decimal(12,3), quantity int, "
+              "discount decimal(5,2), profit decimal(12,4), source_file string, load_date date")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / "retail_extract.parquet"))
+    return str(folder)
+
+
+def test_hand_case_star(spark, hand_folder):
+    customers = star.star_customer_versions(spark, hand_folder).collect()
+    products = star.star_product_versions(spark, hand_folder).collect()
+    assert (len(customers), sum(r.is_current for r in customers)) == (4, 3)
+    assert (len(products), sum(r.is_current for r in products)) == (4, 3)
+    closed = {(r.customer_id, r.segment): r.valid_to for r in customers if not r.is_current}
+    assert closed == {("C1", "Consumer"): dt.date(2024, 1, 31)}
+    assert {(r.product_id, r.product_name): r.valid_to for r in products if not r.is_current} == {
+        ("P2", "Lamp XL"): dt.date(2024, 1, 31)}
+    assert star.star_locations(spark, hand_folder).count() == 4
+    assert star.star_orders(spark, hand_folder).count() == 7
+    assert star.star_date_dimension(spark, hand_folder).count() == 6
+    fact = star.star_fact_sales(spark, hand_folder)
+    assert (fact.count(), int(fact.agg({"sales": "sum"}).first()[0])) == (4, 200)
+    every = star.star_fact_all_versions(spark, hand_folder)
+    assert (every.count(), int(every.agg({"sales": "sum"}).first()[0])) == (6, 240)
+
+
+def test_hand_case_mart(spark, hand_folder):
+    summary = {r.load_date: r for r in mart.mart_warehouse_load(spark, hand_folder).collect()}
+    first, second = summary[dt.date(2024, 1, 1)], summary[dt.date(2024, 2, 1)]
+    assert (first.orders_added, int(first.sales_added)) == (6, 120)
+    assert (second.lines_skipped_known_order, second.orders_added) == (2, 2)
+    sales = mart.mart_sales(spark, hand_folder)
+    assert (sales.count(), int(sales.agg({"sales": "sum"}).first()[0])) == (8, 250)
+    opened = [r for r in mart.mart_customer_versions(spark, hand_folder).collect()
+              if r.valid_from == dt.date(2024, 2, 1)]
+    assert opened and all(r.valid_to == dt.date(9999, 12, 31) for r in opened)
