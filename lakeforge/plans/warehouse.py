@@ -346,7 +346,7 @@ def publish_star(wh: Warehouse) -> str | None:
     failed = {name: counted[name] for name in problems}
     report = list(counted.items())
     spark.createDataFrame(report, "check string, violations long").coalesce(1).write.mode(
-        "overwrite").json(f"{base}/_checks")
+        "overwrite").json(f"{base}/_check_report")
     bad = {k: v for k, v in failed.items() if v}
     if bad:
         raise RuntimeError(f"star publication {run_id} failed its checks: {bad}")
