@@ -203,13 +203,15 @@ def census_max_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Longest working week, how many work it, and their high-earner share.
 
     Counting per distinct hours value first leaves a table of at most one row
-    per value, from which the largest is taken.
+    per value, from which the largest is taken; an empty table gives one row
+    of NULLs.
     """
     df = census_people(spark, folder).where(F.col("hours_per_week").isNotNull())
     per_value = df.groupBy(F.col("hours_per_week").alias("max_hours")).agg(
         F.count(F.lit(1)).alias("people"),
         F.count_if(F.col("salary") == HIGH).alias("high_earners"))
-    return (per_value.orderBy(F.desc("max_hours")).limit(1)
+    top = per_value.agg(F.max_by(F.struct("max_hours", "people", "high_earners"), "max_hours").alias("_t"))
+    return (top.select("_t.max_hours", "_t.people", "_t.high_earners")
             .withColumn("share_pct",
                         round_half_even(F.try_divide(100.0 * F.col("high_earners"), F.col("people")))))
 

@@ -75,11 +75,11 @@ def distribution_report(spark: SparkSession, folder: str, benchmark: float = BEN
     series = read_table(spark, folder, "events").select(nan_to_null("value").alias("x"), F.lit(0).alias("_g"))
     fractions = {f"q{p}": p / 100 for p in range(1, 101)}
     fractions["median"] = 0.5
-    pct = exact_percentiles(series, ["_g"], "x", fractions)
-    simple = series.groupBy("_g").agg(
-        F.avg("x").alias("_mean"), F.count_if(F.col("x") > benchmark).alias("_above"),
-        F.stddev_pop("x").alias("_std"))
-    joined = join_on_keys(pct, simple, ["_g"])
+    pct = exact_percentiles(series, ["_g"], "x", fractions).drop("n")
+    simple = series.agg(
+        F.count("x").alias("n"), F.avg("x").alias("_mean"), F.count_if(F.col("x") > benchmark).alias("_above"),
+        F.stddev_pop("x").alias("_std")).withColumn("_g", F.lit(0))
+    joined = join_on_keys(simple, pct, ["_g"], "left")
     first_above = F.array_min(F.array(*[F.when(F.col(f"q{p}") > benchmark, F.lit(p)) for p in range(1, 101)]))
     mean_rounded = F.rint("_mean")
     return joined.select(
@@ -87,7 +87,7 @@ def distribution_report(spark: SparkSession, folder: str, benchmark: float = BEN
         *[F.col(f"q{p}").alias(f"p{p}") for p in REPORTED_PERCENTS],
         first_above.cast("int").alias("first_pct_above"),
         (100 - first_above).cast("int").alias("pct_less_than"),
-        round_half_even(100.0 * F.col("_above") / F.col("n"), 2).alias("share_above"),
+        round_half_even(F.try_divide(100.0 * F.col("_above"), F.col("n")), 2).alias("share_above"),
         round_half_even("_std", 1).alias("std_pop"))
 
 

@@ -69,3 +69,10 @@ def test_census_csv_header_names_columns(spark, tmp_path):
     assert rows[0].workclass == "State-gov" and rows[0].sex == "Male" and rows[0].salary == "<=50K"
     assert rows[1].workclass == "?" and rows[1].sex == "Female" and rows[1].native_country is None
     assert dict(df.dtypes)["age"] in ("int", "bigint")
+
+
+def test_max_hours_of_an_empty_table_is_one_row(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/census_people.parquet").limit(0).write.parquet(
+        str(tmp_path / "census_people.parquet"))
+    rows = census.census_max_hours(spark, str(tmp_path)).collect()
+    assert len(rows) == 1 and rows[0].max_hours is None and rows[0].people is None

@@ -119,3 +119,11 @@ def test_sequences_with_a_hot_key_match_python(spark):
         assert got == expected
         following = [b for a, b in zip(values, values[1:]) if a == 0 and b is not None]
         assert after[key] == (max(following) if following else None)
+
+
+def test_distribution_report_of_an_empty_series_is_one_row(spark, tmp_path):
+    empty = spark.createDataFrame([], "event_id long, ts timestamp, user_id long, event_type string, "
+                                      "value double, props string")
+    empty.write.parquet(str(tmp_path / "events.parquet"))
+    rows = events.distribution_report(spark, str(tmp_path)).collect()
+    assert len(rows) == 1 and rows[0].n == 0 and rows[0].median is None and rows[0].first_pct_above is None
