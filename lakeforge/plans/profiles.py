@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators.ranking import first_per_key
 from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
 from lakeforge.plans.retail import KEPT_LINES_CTE
-from lakeforge.session import state_folder
+from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.extract import ExtractStore, extract_store
 from lakeforge.sources.tables import table_path
 
@@ -110,8 +110,10 @@ class ProfileTable:
 def customer_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the profile table up to date with every ingested batch and return it."""
     store = extract_store(spark, folder)
-    table = ProfileTable(spark, state_folder(spark, "profiles", table_path(folder, "retail_extract")))
-    table.run(store)
+    root = state_folder(spark, "profiles", table_path(folder, "retail_extract"))
+    with folder_lock(root):
+        table = ProfileTable(spark, root)
+        table.run(store)
     return table.current()
 
 

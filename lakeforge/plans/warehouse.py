@@ -39,7 +39,7 @@ from lakeforge.operators.ranking import first_per_key
 from lakeforge.operators.scd2 import add_surrogate_key, apply_batch, initial_versions
 from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
 from lakeforge.plans.retail import DECLARED_WIDTHS, STAR_LOCATION_WIDTHS
-from lakeforge.session import state_folder
+from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.extract import ExtractStore, extract_store
 from lakeforge.sources.tables import table_path
 
@@ -235,19 +235,23 @@ class Warehouse:
 def star_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, ExtractStore]:
     """Ingest pending extract files, apply pending batches and publish the star schema."""
     store = extract_store(spark, folder)
-    wh = Warehouse(spark, state_folder(spark, "star", table_path(folder, "retail_extract")), "star")
-    wh.run(store)
-    publish_star(wh)
-    return wh, store
+    root = state_folder(spark, "star", table_path(folder, "retail_extract"))
+    with folder_lock(root):
+        wh = Warehouse(spark, root, "star")
+        wh.run(store)
+        publish_star(wh)
+    return Warehouse(spark, root, "star"), store
 
 
 def mart_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, ExtractStore]:
     """Ingest pending extract files, apply pending batches and rebuild the mart table."""
     store = extract_store(spark, folder)
-    wh = Warehouse(spark, state_folder(spark, "mart", table_path(folder, "retail_extract")), "mart")
-    wh.run(store)
-    build_mart_sales(wh)
-    return wh, store
+    root = state_folder(spark, "mart", table_path(folder, "retail_extract"))
+    with folder_lock(root):
+        wh = Warehouse(spark, root, "mart")
+        wh.run(store)
+        build_mart_sales(wh)
+    return Warehouse(spark, root, "mart"), store
 
 
 # ---- star publication ------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,17 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/state/{job}-{digest}"
+
+
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def folder_lock(folder: str) -> threading.RLock:
+    """A lock per state folder, so threads of one process never apply the same unit twice.
+
+    Writers in separate processes are not coordinated; a state folder has one
+    writing process at a time.
+    """
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(folder, threading.RLock())

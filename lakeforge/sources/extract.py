@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from lakeforge.functions.scalars import parse_mdy
 from lakeforge.operators.storage import CommitLog, write_partitions
-from lakeforge.session import state_folder
+from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.tables import read_table, table_path
 
 # The 21 source columns of an extract file, in file order, with their declared types.
@@ -180,8 +180,10 @@ class ExtractStore:
 def extract_store(spark: SparkSession, folder: str) -> ExtractStore:
     """The ingest store for the ``retail_extract`` table of ``folder``, brought up to date."""
     source = table_path(folder, "retail_extract")
-    store = ExtractStore(spark, state_folder(spark, "extract", source))
-    store.ingest(read_table(spark, folder, "retail_extract"))
+    root = state_folder(spark, "extract", source)
+    with folder_lock(root):
+        store = ExtractStore(spark, root)
+        store.ingest(read_table(spark, folder, "retail_extract"))
     return store
 
 

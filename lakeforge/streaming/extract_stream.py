@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
 from lakeforge.plans.retail import first_copies
+from lakeforge.session import folder_lock
 from lakeforge.sources.extract import (
     DELIVERY_FIELDS,
     SOURCE_SCHEMA,
@@ -102,17 +103,17 @@ def daily_sales_stream(spark: SparkSession, landing: str, root: str, files_per_b
     raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
            .parquet(landing))
     validated = validate(typed_extract(raw))
-
-    quarantine = (quarantined_lines(validated).writeStream.format("parquet")
-                  .option("path", f"{root}/quarantine")
-                  .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
-                  .trigger(availableNow=True).start())
     sink = DailySalesSink(spark, f"{root}/daily_sales")
-    daily = (kept_lines(validated).writeStream.foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/_checkpoints/daily_sales")
-             .trigger(availableNow=True).start())
-    run_until_done(quarantine)
-    run_until_done(daily)
+    with folder_lock(root):
+        quarantine = (quarantined_lines(validated).writeStream.format("parquet")
+                      .option("path", f"{root}/quarantine")
+                      .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
+                      .trigger(availableNow=True).start())
+        daily = (kept_lines(validated).writeStream.foreachBatch(sink)
+                 .option("checkpointLocation", f"{root}/_checkpoints/daily_sales")
+                 .trigger(availableNow=True).start())
+        run_until_done(quarantine)
+        run_until_done(daily)
     return sink.latest()
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import folder_lock
 from lakeforge.sources.tables import read_table
 from lakeforge.streaming.upsert import UpsertTable, ensure_scalable_state, run_until_done
 
@@ -40,8 +41,9 @@ def store_revenue_stream(spark: SparkSession, landing: str, folder: str, root: s
               .groupBy("store_id", F.to_date("payment_date").alias("day"))
               .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(25,2)").alias("revenue")))
     sink = UpsertTable(spark, f"{root}/store_revenue", ["store_id", "day"], RESULT_COLUMNS)
-    query = (totals.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/_checkpoints/store_revenue")
-             .trigger(availableNow=True).start())
-    run_until_done(query)
+    with folder_lock(root):
+        query = (totals.writeStream.outputMode("update").foreachBatch(sink)
+                 .option("checkpointLocation", f"{root}/_checkpoints/store_revenue")
+                 .trigger(availableNow=True).start())
+        run_until_done(query)
     return sink.latest(RESULT_SCHEMA)

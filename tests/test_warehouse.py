@@ -216,3 +216,16 @@ def test_hand_case_mart(spark, hand_folder):
     opened = [r for r in mart.mart_customer_versions(spark, hand_folder).collect()
               if r.valid_from == dt.date(2024, 2, 1)]
     assert opened and all(r.valid_to == dt.date(9999, 12, 31) for r in opened)
+
+
+def test_concurrent_loads_apply_each_batch_once(spark, hand_folder, tmp_path):
+    import shutil
+    from concurrent.futures import ThreadPoolExecutor
+
+    copy = tmp_path / "hand_copy"
+    shutil.copytree(hand_folder, copy)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = list(pool.map(lambda _: star.star_fact_sales(spark, str(copy)).collect(), range(2)))
+    for rows in results:
+        assert (len(rows), int(sum(r.sales for r in rows))) == (4, 200)
+    assert star.star_orders(spark, str(copy)).count() == 7
