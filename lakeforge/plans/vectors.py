@@ -111,3 +111,26 @@ DIAGONAL_PRODUCT_SQL = VECTORS_CTE + """
 SELECT id, CAST(list_reduce(list_filter([v[1 + 9 * k] FOR k IN range(8)], lambda x: x IS NOT NULL AND x <> 0),
                             lambda a, b: a * b, CAST(1 AS HUGEINT)) AS DECIMAL(38,0)) AS product
 FROM vec WHERE len(v) = 64"""
+
+
+def multiset_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of two or more vectors holding the same values with the same counts.
+
+    Vectors are grouped by their sorted elements (NULL counted as a value), so
+    ``[1, 2, 2, 4]`` and ``[4, 2, 1, 2]`` share a class while ``[1, 1, 2]`` and
+    ``[1, 2, 2]`` do not. One row per class: its sorted values, smallest id,
+    number of members and whether all members are equal in order too. The
+    result grows with the number of classes, never with pairs of members.
+    """
+    vec = integer_vectors(spark, folder)
+    return (vec.groupBy(F.array_sort("v").alias("sorted_values"))
+            .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("members"),
+                 (F.countDistinct("v") == 1).alias("same_order"))
+            .where(F.col("members") >= 2)
+            .select("first_id", "members", "same_order", "sorted_values"))
+
+
+MULTISET_CLASSES_SQL = VECTORS_CTE + """
+SELECT min(id) AS first_id, count(*) AS members, count(DISTINCT v) = 1 AS same_order,
+       list_sort(v, 'ASC', 'NULLS LAST') AS sorted_values
+FROM vec GROUP BY list_sort(v, 'ASC', 'NULLS LAST') HAVING count(*) >= 2"""

@@ -14,6 +14,7 @@ CASES = [
     (vectors.non_constant_vectors, vectors.NON_CONSTANT_VECTORS_SQL),
     (vectors.unique_vectors, vectors.UNIQUE_VECTORS_SQL),
     (vectors.diagonal_product, vectors.DIAGONAL_PRODUCT_SQL),
+    (vectors.multiset_classes, vectors.MULTISET_CLASSES_SQL),
     (events.run_length_encoded_events, events.RUN_LENGTH_ENCODE_SQL),
     (events.max_after_zero, events.MAX_AFTER_ZERO_SQL),
     (events.distribution_report, events.DISTRIBUTION_REPORT_SQL),
@@ -129,3 +130,13 @@ def test_distribution_report_of_an_empty_series_is_one_row(spark, tmp_path):
     empty.write.parquet(str(tmp_path / "events.parquet"))
     rows = events.distribution_report(spark, str(tmp_path)).collect()
     assert len(rows) == 1 and rows[0].n == 0 and rows[0].median is None and rows[0].first_pct_above is None
+
+
+def test_multiset_classes_on_edge_rows(spark, tmp_path):
+    rows = [(1, [1.0 / 20, 2.0 / 20, 2.0 / 20, 4.0 / 20]), (2, [4.0 / 20, 2.0 / 20, 1.0 / 20, 2.0 / 20]),
+            (3, [1.0 / 20, 1.0 / 20, 2.0 / 20]), (4, [1.0 / 20, 2.0 / 20, 2.0 / 20]), (5, [None, 0.0]),
+            (6, [0.0, None]), (7, [1.0 / 20, 1.0 / 20, 2.0 / 20])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(
+        str(tmp_path / "embeddings.parquet"))
+    got = {r.first_id: (r.members, r.same_order) for r in vectors.multiset_classes(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, False), 3: (2, True), 5: (2, False)}
