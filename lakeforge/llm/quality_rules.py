@@ -89,7 +89,9 @@ def measured(df: DataFrame, text: str = "text") -> DataFrame:
         share("n_symbols", "n_words").alias("symbols_per_word"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
         share("n_repeat_words", "n_words").alias("repeat_share"))
-    return out.select(*df.columns, metrics.alias("_metrics"))
+    # Spark moves filters below projections and would then evaluate all of this once for every use of a
+    # metric. It doesn't move them past a row number.
+    return out.select(*df.columns, F.when(F.monotonically_increasing_id() >= 0, metrics).alias("_metrics"))
 
 
 def fails(rule: Rule) -> Column:
