@@ -139,7 +139,7 @@ def pack(df: DataFrame, doc_id: str = "doc_id", text: str = "text", tiers: Seque
 
         schema = pa.schema([(c.split()[0], pa.int32() if c.endswith("int") else pa.int64()) for c in PIECES.split(", ")])
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 ids, ends = with_end(*enc.encode(part.column(1)), end_id)
                 for doc, a, b in zip(part.column(0).to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                     place(packer.add((doc, b - a), ids[a:b].astype("<u4")))

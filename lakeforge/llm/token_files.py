@@ -48,7 +48,7 @@ def write_token_files(df: DataFrame, path: str, doc_id: str = "doc_id", text: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(definition.value)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 ids, ends = with_end(*enc.encode(part.column(1)), end_id)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 # A private-use character that stands between words encoded in one call.
 MARK = "\ue000"
 
-# Words remembered at once; beyond that a worker starts over, which bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered at once, which bounds a worker's memory; beyond that those met only once are forgotten.
+REMEMBERED_WORDS = 1_500_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -48,21 +48,28 @@ class TextEncoder:
         a, b = self._ids("Ab's"), self._ids("b2.")
         self.by_word = self._ids("Ab's b2.") == self._ids("Ab's\n \nb2.") == a + b and not self._ids(" \n")
         self.mark = np.asarray(self._ids(MARK), np.int32)
-        self._clear()
+        self.known: dict[str, int] = {}
+        self.flat, self.ends, self.met = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+    def _forget(self) -> None:
+        """Keep the words met in more than one batch, or none if they are too many."""
+        keep = np.flatnonzero(self.met > 1)
+        keep = keep[:0] if 2 * len(keep) > REMEMBERED_WORDS else keep
+        words, sizes = list(self.known), np.diff(self.ends)[keep]
+        self.known = {words[k]: i for i, k in enumerate(keep.tolist())}
+        self.flat = _gather(self.flat, self.ends[keep], sizes)
+        self.ends, self.met = np.append(0, np.cumsum(sizes)), np.ones(len(keep), np.int32)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and offsets of each word, from one call over all of them joined by marks."""
         width = len(self.mark)
         if not width or any(MARK in w for w in words):
             return _joined([np.asarray(self._ids(w), np.int32) for w in words])
-        ids = np.asarray(self._ids(f" {MARK} ".join(words)), np.int32)
+        joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0]
+        ids = np.asarray(joined.ids, np.int32)
         window = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.full(width - 1, -1, np.int32)), width)
         marks = np.flatnonzero((window == self.mark).all(axis=1))
         starts, ends = np.append(0, marks + width), np.append(marks, len(ids))
@@ -75,7 +82,10 @@ class TextEncoder:
             flat, ends = self._encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             self.flat, self.ends = np.append(self.flat, flat), np.append(self.ends, ends[1:] + self.ends[-1])
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            self.met = np.append(self.met, np.zeros(len(new), np.int32))
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.met[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts in one flat array, with one offset more than texts; NULL counts as empty."""
@@ -83,7 +93,7 @@ class TextEncoder:
         if not self.by_word:
             return _joined([np.asarray(self._ids(x), np.int32) for x in texts.to_pylist()])
         if len(self.known) > REMEMBERED_WORDS:
-            self._clear()
+            self._forget()
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
         at = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
