@@ -65,3 +65,11 @@ def parse_mdy(text: str | Column) -> Column:
     """
     t = col(text)
     return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
+
+
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from one zone-free timestamp to another, whatever the session's time zone."""
+    span, total = F.col(end) - F.col(start), F.lit(0).cast("bigint")
+    for part, size in (("DAY", 86_400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)):
+        total = total + (F.extract(F.lit(part), span).cast("decimal(16,6)") * F.lit(size * 1_000_000)).cast("bigint")
+    return total

@@ -19,31 +19,39 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.scalars import differs
 
 
-# Low bits of a surrogate key hold Spark's monotonically increasing id
-# (partition index in bits 33 and up, row number within the partition below).
-KEY_LOW_BITS = 48
+# A surrogate key holds the load number, then the partition index and the row within it, in so many bits.
+PARTITION_BITS, ROW_BITS = 22, 28
+
+
+def packed_key(ordinal: int, row_id: Column) -> Column:
+    """A key from the load number and Spark's monotonically increasing id.
+
+    That id has the partition index in bits 33 and up. Loads up to 8,191, 4.2
+    million partitions and 268 million rows in each fit; beyond that the key
+    raises an error instead of repeating.
+    """
+    partition, row = F.shiftright(row_id, 33), row_id.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (partition < (1 << PARTITION_BITS)) & (row < (1 << ROW_BITS))
+    key = F.lit(ordinal << (PARTITION_BITS + ROW_BITS)) + F.shiftleft(partition, ROW_BITS) + row
+    return F.when(fits, key).otherwise(F.raise_error(F.lit("surrogate keys exhausted: too many partitions or rows"))
+                                       .cast("bigint")).cast("bigint")
 
 
 def add_surrogate_key(df: DataFrame, name: str, ordinal: int) -> DataFrame:
     """Add unique bigint keys for the rows written by load number ``ordinal``.
 
-    A key is ``ordinal * 2**48 + monotonically_increasing_id()``: unique across
-    partitions and across loads without a global sort, a single-task
-    numbering or a lookup of the current maximum. A write with 2**15 or more
-    partitions would overflow the low bits; it fails instead of reusing keys.
-    Keys are stable only within one materialization, so a keyed frame must be
-    written once and its keys read back from the written copy.
+    They are unique across partitions and loads without a global sort, a
+    single-task numbering or a lookup of the current maximum. Keys are stable
+    only within one materialization, so a keyed frame must be written once and
+    its keys read back from the written copy.
     """
-    mono = F.monotonically_increasing_id()
-    low = F.when(mono < F.lit(1 << KEY_LOW_BITS), mono).otherwise(
-        F.raise_error(F.lit("surrogate key space exhausted: too many partitions")).cast("bigint"))
-    return df.withColumn(name, (F.lit(ordinal).cast("bigint") * F.lit(1 << KEY_LOW_BITS) + low).cast("bigint"))
+    return df.withColumn(name, packed_key(ordinal, F.monotonically_increasing_id()))
 
 
 def initial_versions(tuples: DataFrame, load_date: dt.date) -> DataFrame:

@@ -3,9 +3,7 @@
 A sequence is never gathered per key, so a key holding a large share of all
 rows costs no more than many small ones:
 
-- positions and run numbers are running sums per key. A window per key is
-  used only when a size check shows every key is small; otherwise they are
-  computed over range partitions of (key, order): each partition's slice of a
+- positions and run numbers are running sums per key, computed over range partitions of (key, order): each partition's slice of a
   key gets its offset from the slice sizes before it, and the running sum
   inside a slice is a window bounded by one partition;
 - the predecessor of an element is found by an equi-join on
@@ -20,25 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Keys with at most this many rows are ordered by a plain window in one task.
-WINDOW_KEY_LIMIT = 1_000_000
-
-
 def running_sum(df: DataFrame, key: str, order: Sequence[Column], amount: Column, out: str,
-                partitions: int | None = None, window_limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the key's rows up to and including this one.
 
-    ``order`` must order each key's rows totally. One aggregate finds the
-    largest key; when it has at most ``window_limit`` rows, a window per key
-    answers directly, its task size bounded by that check. Otherwise the rows
-    are range-partitioned on (key, order), sorted within partitions, tagged
-    and materialized in the shared checkpoint folder, so each partition's
-    slice of a key keeps its place and no key is ordered in one task.
+    ``order`` must order each key's rows totally. The rows are range-partitioned
+    on (key, order), sorted within partitions, tagged and materialized in the
+    shared checkpoint folder, so each partition's slice of a key keeps its
+    place and no key is ordered in one task.
     """
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= window_limit:
-        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out, F.sum(amount).over(w))
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_first(), *order]
     ranged = (df.withColumn("_amt", amount)
@@ -57,10 +45,9 @@ def running_sum(df: DataFrame, key: str, order: Sequence[Column], amount: Column
             .drop("_amt", "_pid", "_opid", "_m", "_k", "_offset", "_local"))
 
 
-def with_positions(df: DataFrame, key: str, order: Sequence[Column], pos: str = "pos",
-                   window_limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+def with_positions(df: DataFrame, key: str, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """Number each key's rows 0, 1, ... under ``order`` (which must break all ties)."""
-    numbered = running_sum(df, key, order, F.lit(1).cast("long"), "_count", window_limit=window_limit)
+    numbered = running_sum(df, key, order, F.lit(1).cast("long"), "_count")
     return numbered.withColumn(pos, (F.col("_count") - 1).cast("bigint")).drop("_count")
 
 
@@ -75,8 +62,7 @@ def with_previous(seq: DataFrame, key: str, pos: str, value: str, out: str = "_p
     return joined.drop("_pk", "_ppos").withColumn("_has_prev", F.coalesce("_has_prev", F.lit(False)))
 
 
-def run_length_encode(seq: DataFrame, key: str, pos: str, value: str,
-                      window_limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+def run_length_encode(seq: DataFrame, key: str, pos: str, value: str) -> DataFrame:
     """Maximal runs of equal consecutive values (NULL equal to NULL) per key.
 
     Returns ``key, run_no, value, start_pos, length``; a value that comes back
@@ -84,7 +70,7 @@ def run_length_encode(seq: DataFrame, key: str, pos: str, value: str,
     """
     flagged = with_previous(seq, key, pos, value).withColumn(
         "_new", (~F.col("_has_prev") | ~F.col(value).eqNullSafe(F.col("_prev"))).cast("long"))
-    numbered = running_sum(flagged, key, [F.col(pos).asc()], F.col("_new"), "_runs", window_limit=window_limit)
+    numbered = running_sum(flagged, key, [F.col(pos).asc()], F.col("_new"), "_runs")
     return (numbered.groupBy(key, (F.col("_runs") - 1).cast("bigint").alias("run_no"))
             .agg(F.first(value, ignorenulls=True).alias(value), F.min(pos).alias("start_pos"),
                  F.count(F.lit(1)).alias("length"))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,6 +56,26 @@ class CommitLog:
             out[unquote(name[: -len(".json")])] = json.loads(text)
         return out
 
+    def stale(self, expected: dict[str, list[str]]) -> list[str]:
+        """Units to apply, in order, so that each was applied after all before it and from its expected inputs.
+
+        An input that arrives late, for a unit already applied or for one before
+        it, makes that unit and every later one due again. Their old records are
+        withdrawn first, so an interrupted run goes on where it stopped.
+        """
+        records, due = self.records(), []
+        for unit in sorted({*expected, *(u for u, r in records.items() if r.get("inputs"))}):
+            if due or (records.get(unit) or {}).get("inputs") != sorted(expected.get(unit, [])):
+                due.append(unit)
+        for unit in reversed(due):
+            if (records.get(unit) or {}).get("inputs"):
+                self.commit(unit, {"inputs": None})
+        return [u for u in due if u in expected]
+
+    def applied(self) -> list[str]:
+        """Units whose records stand, in order."""
+        return sorted(u for u, r in self.records().items() if r.get("inputs"))
+
     def commit(self, unit: str, record: dict) -> None:
         """Create the marker of ``unit``; the write is a single small file."""
         hpath, fs = _fs(self.spark, f"{self.path}/{quote(unit, safe='')}.json")
@@ -65,6 +86,24 @@ class CommitLog:
             stream.close()
 
 
+def write_part(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Write one unit of a table to its own folder, replacing what an earlier attempt left there.
+
+    An empty unit leaves an empty file, so applying a unit again with fewer
+    rows, or none, never keeps old ones.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def read_parts(spark: SparkSession, path: str, column: str, values: Sequence[object],
+               schema: T.StructType) -> DataFrame:
+    """The named units of a table written by ``write_part``, with a declared schema."""
+    if not values:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", path)
+            .parquet(*[f"{path}/{column}={v}" for v in values]))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` replacing only the partitions it contains (idempotent per partition)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

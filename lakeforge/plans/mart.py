@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.plans.warehouse import LOCATION_COLS, MART_SALES_COLUMNS, Warehouse, mart_warehouse
+from lakeforge.plans.warehouse import LOCATION_COLS, MART_SALES_COLUMNS, Warehouse, mart_warehouse, published
 from lakeforge.sources.extract import ExtractStore
 
 MART_ORDER_COLUMNS = ["order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
@@ -28,7 +28,7 @@ def mart_orders(spark: SparkSession, folder: str) -> DataFrame:
 def mart_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The wide mart table, rebuilt once per load from the mart order lines."""
     wh = mart_warehouse(spark, folder)[0]
-    return spark.read.parquet(f"{wh.root}/mart_sales").select(*MART_SALES_COLUMNS)
+    return published(wh, "mart_sales").select(*MART_SALES_COLUMNS)
 
 
 def mart_load_summary(wh: Warehouse, store: ExtractStore) -> DataFrame:

@@ -6,7 +6,8 @@ file name) and the number of distinct row ids seen for it. Each batch is
 merged once, in load-date order: new ids are inserted, existing ids are
 updated when the batch holds a later line, and line counts grow by the row
 ids not seen before. Each merge writes a new snapshot and is then committed,
-so a restart resumes from the first unapplied load date.
+so a restart resumes from the first unapplied load date. A late file makes its
+load date and all later ones due again.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.operators.ranking import first_per_key
-from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
+from lakeforge.operators.storage import CommitLog, read_parts, write_part
 from lakeforge.plans.retail import KEPT_LINES_CTE
 from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.extract import ExtractStore, extract_store
 from lakeforge.sources.tables import table_path
 
 PROFILE_COLUMNS = ["customer_id", "customer_name", "segment", "city", "last_order_date", "last_row_id", "lines"]
+PAIR_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("row_id", T.LongType()),
+                            T.StructField("load_date", T.DateType())])
 _ORDERING = ["last_order_date", "last_row_id", "_load_date", "_source_file"]
 
 
@@ -48,7 +52,7 @@ class ProfileTable:
         self.log = CommitLog(spark, f"{root}/_committed_batches")
 
     def committed_dates(self) -> list[dt.date]:
-        return sorted(dt.date.fromisoformat(d) for d in self.log.records())
+        return [dt.date.fromisoformat(d) for d in self.log.applied()]
 
     def snapshot(self, load_date: dt.date) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/profiles/v={load_date.isoformat()}")
@@ -56,13 +60,10 @@ class ProfileTable:
     def current(self) -> DataFrame:
         return self.snapshot(self.committed_dates()[-1]).select(*PROFILE_COLUMNS)
 
-    def _seen_pairs(self, dates: list[dt.date]) -> DataFrame | None:
-        path = f"{self.root}/pairs"
-        if not dates or not path_exists(self.spark, path):
-            return None
-        return self.spark.read.option("basePath", path).parquet(path).where(F.col("load_date").isin(dates))
+    def _seen_pairs(self, dates: list[dt.date]) -> DataFrame:
+        return read_parts(self.spark, f"{self.root}/pairs", "load_date", dates, PAIR_SCHEMA)
 
-    def merge(self, batch: DataFrame, load_date: dt.date, earlier: list[dt.date]) -> None:
+    def merge(self, batch: DataFrame, load_date: dt.date, earlier: list[dt.date], files: list[str]) -> None:
         latest = first_per_key(
             batch, ["customer_id"],
             [F.desc("order_date"), F.desc("row_id"), F.desc("load_date"), F.asc("source_file"),
@@ -71,10 +72,10 @@ class ProfileTable:
                  F.col("row_id").alias("last_row_id"), F.col("load_date").alias("_load_date"),
                  F.col("source_file").alias("_source_file"))
         pairs = batch.select("customer_id", "row_id").distinct()
-        seen = self._seen_pairs(earlier)
-        if seen is not None:
-            pairs = pairs.join(seen.select("customer_id", "row_id"), ["customer_id", "row_id"], "left_anti")
-        write_partitions(pairs.withColumn("load_date", F.lit(load_date)), f"{self.root}/pairs", ["load_date"])
+        if earlier:
+            pairs = pairs.join(self._seen_pairs(earlier).select("customer_id", "row_id"), ["customer_id", "row_id"],
+                               "left_anti")
+        write_part(pairs, f"{self.root}/pairs", "load_date", load_date)
         added = (self._seen_pairs([load_date]).groupBy("customer_id")
                  .agg(F.count(F.lit(1)).alias("_added")))
         fresh = latest.join(added, "customer_id", "left")
@@ -95,14 +96,15 @@ class ProfileTable:
             merged = fresh.select("customer_id", *attrs,
                                   F.coalesce(F.col("_added"), F.lit(0)).cast("bigint").alias("lines"))
         merged.write.mode("overwrite").parquet(f"{self.root}/profiles/v={load_date.isoformat()}")
-        self.log.commit(load_date.isoformat(), {"committed_at": time.time()})
+        self.log.commit(load_date.isoformat(), {"committed_at": time.time(), "inputs": sorted(files)})
 
     def run(self, store: ExtractStore) -> list[dt.date]:
-        done = self.committed_dates()
-        pending = [d for d in store.load_dates() if not done or d > done[-1]]
-        lines = store.lines()
+        files = store.files_by_date()
+        pending = [dt.date.fromisoformat(d) for d in self.log.stale(files)]
+        done, lines = self.committed_dates(), store.lines()
         for load_date in pending:
-            self.merge(lines.where(F.col("load_date") == F.lit(load_date)), load_date, list(done))
+            self.merge(lines.where(F.col("load_date") == F.lit(load_date)), load_date, list(done),
+                       files[load_date.isoformat()])
             done.append(load_date)
         return pending
 

@@ -2,7 +2,8 @@
 sales mart.
 
 Batches are the ingested lines grouped by load date and applied in ascending
-order, each exactly once. A batch writes a new snapshot of the customer and
+order, each exactly once. A file that arrives late takes the load back to its date:
+that batch and all later ones are applied again, as if every file had been there. A batch writes a new snapshot of the customer and
 product dimensions, appends its new locations and order lines as partitions
 of their tables, and is committed last; a rerun applies only uncommitted load
 dates and overwrites any half-written output of an interrupted one.
@@ -26,20 +27,23 @@ the partitioned tables, so the load itself runs no counting jobs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.functions.scalars import date_key, month_name_padded
 from lakeforge.operators import checks
 from lakeforge.operators.ranking import first_per_key
 from lakeforge.operators.scd2 import add_surrogate_key, apply_batch, initial_versions
-from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
+from lakeforge.operators.storage import CommitLog, read_parts, write_part
 from lakeforge.plans.retail import DECLARED_WIDTHS, STAR_LOCATION_WIDTHS
 from lakeforge.session import folder_lock, state_folder
-from lakeforge.sources.extract import ExtractStore, extract_store
+from lakeforge.sources.extract import LINE_SCHEMA, ExtractStore, extract_store
 from lakeforge.sources.tables import table_path
 
 CUSTOMER_ATTRS = ["customer_name", "segment"]
@@ -49,7 +53,16 @@ ORDER_COLS = ["order_id", "order_date", "ship_date", "ship_mode", "sales", "quan
 BINDINGS = ["customer_pk", "product_pk", "location_pk"]
 LINE_KEY = ORDER_COLS + BINDINGS
 
-# End of time for versions opened by later mart batches.
+_KEY = [T.StructField(f"{name}_pk", T.LongType()) for name in ("order", "customer", "product", "location")]
+_DATE = T.StructField("load_date", T.DateType())
+_ORDER_FIELDS = [T.StructField(c, T.DecimalType(12, 2)) if c == "profit" else LINE_SCHEMA[c] for c in ORDER_COLS]
+SCHEMAS = {
+    "locations": T.StructType([_KEY[3], *[LINE_SCHEMA[c] for c in LOCATION_COLS], _DATE]),
+    "star_orders": T.StructType([_KEY[0], *_ORDER_FIELDS, *_KEY[1:], _DATE]),
+    "mart_orders": T.StructType([*_ORDER_FIELDS, *_KEY[1:], _DATE]),
+}
+
+# End of time for customer versions opened by later mart batches.
 MART_OPEN_END = dt.date(9999, 12, 31)
 
 
@@ -78,18 +91,19 @@ class Warehouse:
     # ---- committed state -------------------------------------------------
     def committed_dates(self) -> list[dt.date]:
         if self._dates is None:
-            self._dates = sorted(dt.date.fromisoformat(d) for d in self.batch_log.records())
+            self._dates = [dt.date.fromisoformat(d) for d in self.batch_log.applied()]
         return list(self._dates)
 
     def _snapshot(self, table: str, load_date: dt.date) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}/v={load_date.isoformat()}")
 
-    def _partitioned(self, table: str, dates: list[dt.date]) -> DataFrame | None:
-        path = f"{self.root}/{table}"
-        if not dates or not path_exists(self.spark, path):
-            return None
-        return (self.spark.read.option("basePath", path).parquet(path)
-                .where(F.col("load_date").isin(dates)))
+    def state(self) -> str:
+        """A checksum of the applied batches, which changes whenever one is applied again."""
+        return hashlib.sha256(json.dumps(self.batch_log.records(), sort_keys=True).encode()).hexdigest()
+
+    def _partitioned(self, table: str, dates: list[dt.date]) -> DataFrame:
+        schema = SCHEMAS["locations" if table == "locations" else f"{self.kind}_orders"]
+        return read_parts(self.spark, f"{self.root}/{table}", "load_date", dates, schema)
 
     def customers(self) -> DataFrame:
         return self._snapshot("customers", self.committed_dates()[-1])
@@ -110,14 +124,15 @@ class Warehouse:
             out = add_surrogate_key(initial_versions(batch.select(business_id, *attrs), load_date), key, ordinal)
         else:
             before = self._snapshot(table, previous)
-            kept, opened = apply_batch(before, staged, key, business_id, attrs, load_date, self.open_end)
+            kept, opened = apply_batch(before, staged, key, business_id, attrs, load_date,
+                                       self.open_end if table == "customers" else None)
             out = kept.unionByName(add_surrogate_key(opened, key, ordinal))
         cols = [key, business_id, *attrs, "valid_from", "valid_to", "is_current"]
         out.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{table}/v={load_date.isoformat()}")
         return self._snapshot(table, load_date)
 
     def apply(self, batch: DataFrame, load_date: dt.date, previous: dt.date | None,
-              earlier: list[dt.date]) -> None:
+              earlier: list[dt.date], files: list[str]) -> None:
         """Apply one load date's lines on top of the state after ``previous``."""
         ordinal = len(earlier) + 1
         batch = batch.withColumn("profit", F.col("profit").cast("decimal(12,2)"))
@@ -130,13 +145,11 @@ class Warehouse:
         # The three dimension writes are independent Spark jobs; submit them together.
         def locations_job() -> None:
             tuples = batch.select(*LOCATION_COLS).distinct()
-            stored = self._partitioned("locations", earlier)
-            if stored is not None:
-                s = _prefixed(stored, LOCATION_COLS, "_l_")
+            if earlier:
+                s = _prefixed(self._partitioned("locations", earlier), LOCATION_COLS, "_l_")
                 tuples = tuples.join(s, _plain_equal(tuples, s, LOCATION_COLS, "_l_"), "left_anti")
-            write_partitions(add_surrogate_key(tuples, "location_pk", ordinal)
-                             .select("location_pk", *LOCATION_COLS).withColumn("load_date", F.lit(load_date)),
-                             f"{self.root}/locations", ["load_date"])
+            write_part(add_surrogate_key(tuples, "location_pk", ordinal).select("location_pk", *LOCATION_COLS),
+                       f"{self.root}/locations", "load_date", load_date)
 
         with ThreadPoolExecutor(max_workers=3) as pool:
             c_job = pool.submit(self._dimension, "customers", "customer_pk", "customer_id", CUSTOMER_ATTRS,
@@ -148,14 +161,14 @@ class Warehouse:
             l_job.result()
         locations = self._partitioned("locations", earlier + [load_date])
 
-        stored_orders = self._partitioned("orders", earlier)
+        stored_orders = self._partitioned("orders", earlier) if earlier else None
         if self.kind == "star":
             rows = self._star_rows(batch, customers, products, locations, stored_orders, previous is None)
             rows = add_surrogate_key(rows, "order_pk", ordinal).select("order_pk", *LINE_KEY)
         else:
             rows = self._mart_rows(batch, customers, products, locations, stored_orders, previous is None)
-        write_partitions(rows.withColumn("load_date", F.lit(load_date)), f"{self.root}/orders", ["load_date"])
-        self.batch_log.commit(load_date.isoformat(), {"committed_at": time.time()})
+        write_part(rows, f"{self.root}/orders", "load_date", load_date)
+        self.batch_log.commit(load_date.isoformat(), {"committed_at": time.time(), "inputs": sorted(files)})
         self._dates = None
 
     def _bind_locations(self, lines: DataFrame, locations: DataFrame, how: str) -> DataFrame:
@@ -200,14 +213,14 @@ class Warehouse:
         return self._bind_locations(bound, locations, "inner").select(*LINE_KEY)
 
     def run(self, store: ExtractStore) -> list[dt.date]:
-        """Apply every committed extract load date not yet applied, in order."""
-        available = store.load_dates()
-        done = self.committed_dates()
-        pending = [d for d in available if d not in done and (not done or d > done[-1])]
-        lines = store.lines()
+        """Apply every load date whose files aren't all applied, and all dates after it, in order."""
+        files = store.files_by_date()
+        pending = [dt.date.fromisoformat(d) for d in self.batch_log.stale(files)]
+        self._dates = None
+        done, lines = self.committed_dates(), store.lines()
         for load_date in pending:
-            previous = done[-1] if done else None
-            self.apply(lines.where(F.col("load_date") == F.lit(load_date)), load_date, previous, list(done))
+            self.apply(lines.where(F.col("load_date") == F.lit(load_date)), load_date, done[-1] if done else None,
+                       list(done), files[load_date.isoformat()])
             done.append(load_date)
         return pending
 
@@ -260,9 +273,13 @@ def _current_run(wh: Warehouse) -> dict | None:
     return {"run_id": run_id, **runs[run_id]}
 
 
-def _is_fresh(run: dict | None, dates: list[dt.date]) -> bool:
-    return (run is not None and run["batches"] == len(dates)
-            and run["last_load_date"] == dates[-1].isoformat())
+def _is_fresh(run: dict | None, wh: Warehouse) -> bool:
+    return run is not None and run.get("state") == wh.state()
+
+
+def _new_run() -> str:
+    """A name for a publication; later ones sort last."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
 def date_dimension(order_dates: DataFrame) -> DataFrame:
@@ -292,9 +309,9 @@ def publish_star(wh: Warehouse) -> str | None:
     if not dates:
         return None
     current = _current_run(wh)
-    if _is_fresh(current, dates):
+    if _is_fresh(current, wh):
         return current["run_id"]
-    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{len(dates):05d}"
+    run_id = _new_run()
     base = f"{wh.root}/published/{run_id}"
     customers, products, locations = wh.customers(), wh.products(), wh.locations()
     writes = [
@@ -350,7 +367,7 @@ def publish_star(wh: Warehouse) -> str | None:
     bad = {k: v for k, v in failed.items() if v}
     if bad:
         raise RuntimeError(f"star publication {run_id} failed its checks: {bad}")
-    wh.run_log.commit(run_id, {"batches": len(dates), "last_load_date": dates[-1].isoformat()})
+    wh.run_log.commit(run_id, {"state": wh.state(), "last_load_date": dates[-1].isoformat()})
     return run_id
 
 
@@ -370,17 +387,18 @@ MART_SALES_COLUMNS = ["order_date", "customer_name", "segment", "category", "sub
 def build_mart_sales(wh: Warehouse, table_name: str = "mart_sales") -> str | None:
     """Rebuild the wide mart table from all mart orders as a saved table.
 
-    It is rebuilt from scratch (never appended) whenever the committed batches
-    changed, and registered in the session catalog at its storage path.
+    It is rebuilt from scratch in a new folder whenever the committed batches
+    changed, then registered in the session catalog; readers of the old table keep it.
     """
     dates = wh.committed_dates()
     if not dates:
         return None
-    path = f"{wh.root}/mart_sales"
-    if _is_fresh(_current_run(wh), dates):
-        return path
+    current = _current_run(wh)
+    if _is_fresh(current, wh):
+        return f"{wh.root}/published/{current['run_id']}/mart_sales"
+    run_id = _new_run()
+    path = f"{wh.root}/published/{run_id}/mart_sales"
     (wh.bound_orders().select(*MART_SALES_COLUMNS)
      .write.mode("overwrite").option("path", path).saveAsTable(table_name))
-    run_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{len(dates):05d}"
-    wh.run_log.commit(run_id, {"batches": len(dates), "last_load_date": dates[-1].isoformat()})
+    wh.run_log.commit(run_id, {"state": wh.state(), "last_load_date": dates[-1].isoformat()})
     return path

@@ -130,6 +130,13 @@ class ExtractStore:
     def load_dates(self) -> list[dt.date]:
         return sorted({dt.date.fromisoformat(r["load_date"]) for r in self.records().values()})
 
+    def files_by_date(self) -> dict[str, list[str]]:
+        """Committed files of every load date."""
+        out: dict[str, list[str]] = {}
+        for name, r in self.records().items():
+            out.setdefault(r["load_date"], []).append(name)
+        return out
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         files = self.committed_files()
         if not files:

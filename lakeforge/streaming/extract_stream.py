@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeforge.operators.storage import CommitLog, path_exists, write_partitions
+from lakeforge.operators.storage import CommitLog, read_parts, write_part
 from lakeforge.plans.retail import first_copies
 from lakeforge.session import folder_lock
 from lakeforge.sources.extract import (
@@ -39,6 +39,8 @@ RAW_SCHEMA = T.StructType(SOURCE_SCHEMA.fields + [T.StructField(n, t) for n, t i
 RESULT_COLUMNS = ["order_date", "lines", "sales"]
 RESULT_SCHEMA = "order_date date, lines bigint, sales decimal(22,3)"
 
+SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+
 
 class DailySalesSink:
     """Adds each micro-batch's first-seen lines to per-date totals, one version per batch."""
@@ -66,14 +68,10 @@ class DailySalesSink:
         try:
             seen_path = f"{self.root}/seen_ids"
             fresh = lines
-            if earlier and path_exists(self.spark, seen_path):
-                seen = (self.spark.read.option("basePath", seen_path).parquet(seen_path)
-                        .where(F.col("batch_id").isin(earlier)).select("row_id"))
-                fresh = lines.join(seen, "row_id", "left_anti")
-            write_partitions(fresh.select("row_id").withColumn("batch_id", F.lit(batch_id)), seen_path,
-                             ["batch_id"])
-            new_ids = (self.spark.read.option("basePath", seen_path).parquet(seen_path)
-                       .where(F.col("batch_id") == batch_id).select("row_id"))
+            if earlier:
+                fresh = lines.join(read_parts(self.spark, seen_path, "batch_id", earlier, SEEN_SCHEMA), "row_id", "left_anti")
+            write_part(fresh.select("row_id"), seen_path, "batch_id", batch_id)
+            new_ids = read_parts(self.spark, seen_path, "batch_id", [batch_id], SEEN_SCHEMA).select("row_id")
             delta = (lines.join(new_ids, "row_id", "left_semi").groupBy("order_date")
                      .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_sales")))
             if earlier:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from lakeforge.operators.scd2 import KEY_LOW_BITS, add_surrogate_key, apply_batch, initial_versions
+from lakeforge.operators.scd2 import PARTITION_BITS, ROW_BITS, add_surrogate_key, apply_batch, initial_versions, packed_key
 from lakeforge.operators.storage import CommitLog
 
 
@@ -19,7 +19,23 @@ def test_surrogate_keys_unique_across_partitions_and_loads(spark):
     second = add_surrogate_key(df.repartition(3), "k", 2).select("k").collect()
     keys = [r.k for r in first + second]
     assert len(set(keys)) == len(keys) == 10000
-    assert all((k >> KEY_LOW_BITS) in (1, 2) for k in keys)
+    assert all((k >> (PARTITION_BITS + ROW_BITS)) in (1, 2) for k in keys)
+
+
+def test_surrogate_keys_of_very_many_partitions(spark):
+    ids = [(p << 33) + r for p in (0, 32_767, 32_768, 4_000_000) for r in (0, 1, (1 << 28) - 1)]
+    df = spark.createDataFrame([(i,) for i in ids], "i long")
+    keys = [k for n in (1, 2, 8191) for k, in df.select(packed_key(n, F.col("i"))).collect()]
+    assert len(set(keys)) == len(keys) and min(keys) > 0
+
+
+def test_late_inputs_make_later_units_due_again(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path / "log"))
+    for unit in ("a", "c"):
+        assert unit in log.stale({u: [f"{u}1"] for u in ("a", "c") if u <= unit})
+        log.commit(unit, {"inputs": [f"{unit}1"]})
+    assert log.stale({"a": ["a1"], "c": ["c1"]}) == [] and log.applied() == ["a", "c"]
+    assert log.stale({"a": ["a1"], "b": ["b1"], "c": ["c1"]}) == ["b", "c"] and log.applied() == ["a"]
 
 
 def test_apply_batch_closes_and_opens(spark):

@@ -97,8 +97,7 @@ def test_diagonal_product_overflow_is_null(spark):
     assert df3.select(arrays.product_of_nonzero(arrays.diagonal("v", 3)).alias("p")).collect()[0].p is None
 
 
-@pytest.mark.parametrize("window_limit", [0, 10 ** 6])
-def test_sequences_with_a_hot_key_match_python(spark, window_limit):
+def test_sequences_with_a_hot_key_match_python(spark):
     import itertools
     import random
 
@@ -111,9 +110,9 @@ def test_sequences_with_a_hot_key_match_python(spark, window_limit):
             event += 1
             rows.append((key, rng.randint(0, 10 ** 6), event, rng.choice([0, 1, 2, None])))
     df = spark.createDataFrame(rows, "k long, ts long, event_id long, value long")
-    seq = with_positions(df, "k", [F.asc("ts"), F.asc("event_id")], window_limit=window_limit).select(
+    seq = with_positions(df, "k", [F.asc("ts"), F.asc("event_id")]).select(
         "k", "pos", "value")
-    runs = run_length_encode(seq, "k", "pos", "value", window_limit=window_limit).collect()
+    runs = run_length_encode(seq, "k", "pos", "value").collect()
     after = {r.k: r.result for r in max_after_value(seq, "k", "pos", "value", 0).collect()}
     for key in (1, 2, 3):
         values = [v for _, _, _, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))]

@@ -156,6 +156,37 @@ def test_star_load_resumes_after_a_stop(spark, small, tmp_path):
     assert _bag(orders) == _bag(ref.bound_order_tuples(*expected))
 
 
+@pytest.mark.parametrize("kind", ["star", "mart"])
+def test_files_in_any_order_give_the_same_warehouse(spark, hand_folder, tmp_path, kind):
+    from pyspark.sql import functions as F
+
+    from lakeforge.plans.warehouse import Warehouse
+    from lakeforge.sources.extract import ExtractStore
+    from lakeforge.sources.tables import read_table
+
+    raw = read_table(spark, hand_folder, "retail_extract")
+    early = F.col("load_date") == "2024-01-01"
+    # Made up for the test: a first file without a valid line, and the first date's lines in two files.
+    empty = raw.where("row_id = 1").withColumns({"order_id": F.lit(None).cast("string"), "source_file": F.lit("empty.csv"),
+                                                 "load_date": F.lit("2023-12-01").cast("date")})
+    halves = [raw.where(early & (F.col("row_id") % 2 == k)).withColumn("source_file", F.lit(f"half{k}.csv")) for k in (0, 1)]
+    later = raw.where(~early)
+
+    def loaded(name, steps):
+        for step in steps:
+            store = ExtractStore(spark, str(tmp_path / name / "extract"))
+            store.ingest(step)
+            wh = Warehouse(spark, str(tmp_path / name / kind), kind)
+            wh.run(store)
+        assert wh.run(store) == []
+        keys = ["customer_pk", "product_pk", "location_pk"]
+        return [_bag(map(tuple, df.drop(*keys, "order_pk").collect()))
+                for df in (wh.customers(), wh.products(), wh.locations(), wh.bound_orders())]
+
+    whole = empty.unionByName(halves[0]).unionByName(halves[1]).unionByName(later)
+    assert loaded("late", [empty, halves[1], later, halves[0]]) == loaded("whole", [whole])
+
+
 # A hand-sized two-batch extract, made up for the test. Expected counts are
 # worked out by hand from the load rules.
 HAND_ROWS = [
