@@ -48,6 +48,11 @@ class _Pool:
         at = bisect_right(self.lengths, most)
         return self._pop(at - 1) if at else None
 
+    def longest(self, most: int) -> int:
+        """The length of that piece, 0 if there is none."""
+        at = bisect_right(self.lengths, most)
+        return self.lengths[at - 1] if at else 0
+
     def shortest(self) -> tuple:
         return self._pop(0)
 
@@ -81,7 +86,7 @@ class Packer:
     def pack(self) -> Iterator[tuple[int, list]]:
         """Fill windows, the longest tier first, until less than a window is left."""
         for tier, shorter in zip(self.tiers, [*self.tiers[1:], 0], strict=True):
-            while self.pool.tokens >= tier and self.pool.lengths[-1] > shorter:
+            while self.pool.tokens >= tier and self.pool.longest(tier) > shorter:
                 pieces, gap = [self.pool.take(tier)], tier
                 gap -= len(pieces[0][2])
                 while gap:

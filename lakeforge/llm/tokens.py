@@ -70,7 +70,7 @@ class TextEncoder:
             return _joined([np.asarray(self._ids(w), np.int32) for w in words])
         joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0]
         ids = np.asarray(joined.ids, np.int32)
-        window = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.full(width - 1, -1, np.int32)), width)
+        window = np.lib.stride_tricks.sliding_window_view(np.append(ids, np.full(width, -1, np.int32)), width)
         marks = np.flatnonzero((window == self.mark).all(axis=1))
         starts, ends = np.append(0, marks + width), np.append(marks, len(ids))
         return _gather(ids, starts, ends - starts), np.append(0, np.cumsum(ends - starts))
