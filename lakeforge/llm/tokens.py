@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 MARK = "\ue000"
 
 # Words remembered at once, which bounds a worker's memory; beyond that those met only once are forgotten.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
