@@ -28,7 +28,7 @@ RUN = 3
 # Largest chance that a pair at the threshold shares no list.
 MISSED = 1e-7
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class _WordHashes(dict):

@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 MARK = "\ue000"
 
 # Words remembered at once, which bounds a worker's memory; beyond that those met only once are forgotten.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
+# New words encoded in one call; the library's own notes on each token take far more memory than the ids.
+CALL_WORDS = 2000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -78,11 +80,12 @@ class TextEncoder:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word; words not seen before are encoded first."""
         known = self.known
-        if new := [w for w in words if w not in known]:
-            flat, ends = self._encode_words(new)
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+        new = [w for w in words if w not in known]
+        for part in (new[i:i + CALL_WORDS] for i in range(0, len(new), CALL_WORDS)):
+            flat, ends = self._encode_words(part)
+            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
             self.flat, self.ends = np.append(self.flat, flat), np.append(self.ends, ends[1:] + self.ends[-1])
-            self.met = np.append(self.met, np.zeros(len(new), np.int32))
+            self.met = np.append(self.met, np.zeros(len(part), np.int32))
         numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         self.met[numbers] += 1
         return numbers
