@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from math import log
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-REMEMBERED_WORDS = 600_000
+# Words remembered in each of two generations; a word that is met again moves to the younger one.
+REMEMBERED_WORDS = 200_000
+# Texts whose results a worker holds at once.
+BATCH_TEXTS = 500
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -33,6 +37,11 @@ def piece_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def _packed(ids: tuple[int, ...]) -> bytes:
+    """Little-endian 32-bit ids."""
+    return pack(f"<{len(ids)}i", *ids)
+
+
 class Lattice:
     """Scored pieces of a model.
 
@@ -49,7 +58,8 @@ class Lattice:
             whole = sum(1 / (r + 1) for r in range(size))
             scores = {i: -log((min(-x, size) + 1) * whole) for i, x in scores.items()}
         self.pieces = {sp.id_to_piece(i): (i, scores[i]) for i in own}
-        self.longest = max(map(len, self.pieces))
+        # What a piece can start with; a piece among them comes with its id and score.
+        self.starts = {p[:i]: () for p in self.pieces for i in range(1, len(p))} | self.pieces
         self.raw = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.unknown, self.worst = sp.unk_id(), min(scores.values()) - 10
         self.texts = [b"" if sp.is_control(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
@@ -58,24 +68,29 @@ class Lattice:
         # Words end before a space mark and around a line end, unless some piece runs across.
         crossing = any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.pieces)
         self.words = re.compile(r"(?s).+" if crossing else f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, tuple[np.ndarray, float, float]] = {}
+        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.older = self.known
 
     def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of ``word`` with their scores, best first."""
-        pieces, longest = self.pieces, self.longest
-        ahead, edges = [0.0], [()]
-        for end in range(1, len(word) + 1):
-            into = [(ahead[start] + found[1], start, found[1], found[0]) for start in range(max(0, end - longest), end)
-                    if (found := pieces.get(word[start:end]))]
-            if not any(start == end - 1 for _, start, _, _ in into):
+        size, starts = len(word), self.starts
+        ahead, edges = [0.0] + [float("-inf")] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            reach = ahead[start]
+            if not starts.get(word[start]):
                 # A character without a piece is spelled in bytes, or unknown.
-                spelled = tuple(self.raw.get(b, self.unknown) for b in word[end - 1].encode("utf-8", "replace"))
-                into.append((ahead[end - 1] + self.worst, end - 1, self.worst, spelled))
-            ahead.append(max(into)[0])
-            edges.append(into)
+                spelled = tuple(self.raw.get(b, self.unknown) for b in word[start].encode("utf-8", "replace"))
+                edges[start + 1].append((reach + self.worst, start, self.worst, spelled))
+                ahead[start + 1] = max(ahead[start + 1], reach + self.worst)
+            for end in range(start + 1, size + 1):
+                found = starts.get(word[start:end])
+                if found is None:
+                    break
+                if found:
+                    piece, gain = found
+                    edges[end].append((reach + gain, start, gain, piece))
+                    if reach + gain > ahead[end]:
+                        ahead[end] = reach + gain
         heap, out, number = [(-ahead[-1], 0, len(word), 0.0, None)], [], 0
         while heap and len(out) < n:
             total, _, at, behind, tail = heapq.heappop(heap)
@@ -93,9 +108,11 @@ class Lattice:
 
     def _word(self, word: str) -> tuple[bytes, float, float]:
         """Ids of the best segmentation as bytes, its score, and what the second best loses."""
-        found = self.best(word, 2)
-        self.known[word] = entry = (np.asarray(found[0][1], "<i4").tobytes(), found[0][0],
-                                    found[0][0] - found[1][0] if len(found) > 1 else float("inf"))
+        entry = self.older.get(word)
+        if not entry:
+            found = self.best(word, 2)
+            entry = _packed(found[0][1]), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else float("inf")
+        self.known[word] = entry
         return entry
 
     def segment(self, text: str | None, n: int) -> list[tuple[float, bytes]]:
@@ -103,7 +120,7 @@ class Lattice:
         if not text:
             return [(0.0, b"")]
         if len(self.known) > REMEMBERED_WORDS:
-            self.clear()
+            self.older, self.known = self.known, {}
         words, known = self.words.findall(SPACE + text.replace(" ", SPACE)), self.known
         entries = [known.get(w) or self._word(w) for w in words]
         ids, score = [e[0] for e in entries], sum(e[1] for e in entries)
@@ -112,7 +129,7 @@ class Lattice:
         ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for i in easy:
             options = self.best(words[i], n)
-            ways = heapq.nsmallest(n, ((lost + options[0][0] - s, {**changed, i: np.asarray(p, "<i4").tobytes()} if k else changed)
+            ways = heapq.nsmallest(n, ((lost + options[0][0] - s, {**changed, i: _packed(p)} if k else changed)
                                        for lost, changed in ways for k, (s, p) in enumerate(options)), key=lambda x: x[0])
         out = []
         for lost, changed in ways:
@@ -146,7 +163,8 @@ def encode_nbest(df: DataFrame, text: str = "text", n: int = 3, model: str | Non
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = lattice(shared.value)
         for texts in parts:
-            yield pd.Series([[{"score": s, "ids": i} for s, i in known.segment(x, n)] for x in texts])
+            for at in range(0, len(texts), BATCH_TEXTS):
+                yield pd.Series([[{"score": s, "ids": i} for s, i in known.segment(x, n)] for x in texts[at:at + BATCH_TEXTS]])
 
     return df.withColumn(name, encode(F.col(text)))
 
@@ -159,6 +177,7 @@ def decode(df: DataFrame, ids: str, model: str | None = None, name: str = "_deco
     def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = lattice(shared.value)
         for batch in parts:
-            yield batch.map(known.text)
+            for at in range(0, len(batch), BATCH_TEXTS):
+                yield batch[at:at + BATCH_TEXTS].map(known.text)
 
     return df.withColumn(name, text(F.col(ids)))
