@@ -18,8 +18,8 @@ from lakeforge.session import checkpoint_root
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-# A whole run of value characters with a digit in it.
-BARE = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]{7,}"
+# A whole run of value characters with a digit anywhere in it, as long as the shortest value that can be live.
+BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{8,}+"
 
 KINDS = ("assign", "access", "hex", "reused")
 FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
