@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by iterative quantisation and Hamming tables.
 
-A rotation learned on a bounded sample turns vectors into balanced binary
-codes. Codes are cut into substrings, each the key of one table, and several
-rotations give independent tables. Vectors that share a substring are compared
-by their original components, so no link is false and only a missed table loses one.
+Vectors of each length have rotations of their own, learned on a bounded
+sample, which turn them into binary codes. Codes are cut into substrings, each
+the key of one table, and several rotations give independent tables. Vectors of
+equal length that share a substring are compared by their original components,
+so no link is false and only a missed table loses one.
 """
 
 from __future__ import annotations
@@ -19,30 +20,41 @@ from pyspark.sql import functions as F
 from lakeforge.llm.links import Forest, components, in_blocks
 from lakeforge.session import checkpoint_root
 
+# Bits of a code from one rotation.
+BITS = 64
+
 
 def learn_rotation(x: np.ndarray, bits: int, seed: int, rounds: int = 30) -> np.ndarray:
-    """A projection of centred rows ``x`` whose signs quantise them with little error.
+    """A projection of rows ``x`` to ``bits`` components whose signs quantise them with little error.
 
     Alternates between the codes of the rotated principal components and the
-    rotation that fits those codes best.
+    rotation that fits those codes best. The rows aren't centred: about their
+    own mean, the near copies that make up a small sample would point apart.
+    Rows shorter than ``bits`` get random directions for the rest.
     """
     _, axes = np.linalg.eigh(x.T @ x)
     axes = axes[:, ::-1][:, :bits]
     v = x @ axes
-    turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0]
+    rng = np.random.default_rng(seed)
+    turn = np.linalg.qr(rng.normal(size=(axes.shape[1],) * 2))[0]
     for _ in range(rounds):
         u, _, w = np.linalg.svd(np.where(v @ turn >= 0, 1.0, -1.0).T @ v)
         turn = (u @ w).T
-    return axes @ turn
+    return np.hstack([axes @ turn, rng.normal(size=(len(axes), bits - axes.shape[1]))])
+
 
+def fit(vectors: DataFrame, sample: int = 5000, rotations: int = 4, bits: int = BITS) -> dict[int, np.ndarray]:
+    """Projections for every length that two vectors or more have.
 
-def fit(vectors: DataFrame, sample: int = 5000, rotations: int = 4, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and projections, from at most ``sample`` vectors chosen by a hash of their components."""
-    rows = vectors.select("_vec").orderBy(F.xxhash64("_vec")).limit(sample).collect()
-    width = max((len(r[0]) for r in rows), default=1)
-    x = np.array([r[0] for r in rows if len(r[0]) == width] or np.zeros((1, width)))
-    mean = x.mean(axis=0)
-    return mean, np.hstack([learn_rotation(x - mean, min(bits, width), seed) for seed in range(rotations)])
+    Each length learns from at most ``sample`` of its vectors, chosen by a hash of their components.
+    """
+    width = F.size("_vec")
+    turns = {}
+    for (n,) in vectors.groupBy(width.alias("n")).count().where("count > 1").select("n").collect():
+        rows = vectors.where(width == n).select("_vec").orderBy(F.xxhash64("_vec")).limit(sample).collect()
+        x = np.array([r[0] for r in rows])
+        turns[n] = np.hstack([learn_rotation(x, bits, seed) for seed in range(rotations)])
+    return turns
 
 
 def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -69,8 +81,7 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
               .select("_row", "_id", "_label", F.transform("_scaled", lambda x: x / F.col("_length")).alias("_vec"))
               .checkpoint())
     model = spark.sparkContext.broadcast(fit(usable, sample, rotations))
-    mean, turns = model.value
-    tables = -(-turns.shape[1] // table_bits)
+    tables = -(-rotations * BITS // table_bits)
 
     def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -78,19 +89,20 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the key of each vector in each table."""
-        mean, turns = model.value
         for batch in batches:
-            batch = batch.filter(pc.equal(pc.list_value_length(batch.column(3)), len(mean)))
-            if batch.num_rows:
-                signs = np.pad((matrix(batch.column(3)) - mean) @ turns >= 0, ((0, 0), (0, tables * table_bits - turns.shape[1])))
+            lengths = pc.list_value_length(batch.column(3))
+            for width in model.value.keys() & set(lengths.unique().to_pylist()):
+                part = batch.filter(pc.equal(lengths, width))
+                signs = matrix(part.column(3)) @ model.value[width] >= 0
+                signs = np.pad(signs, ((0, 0), (0, tables * table_bits - signs.shape[1])))
                 keys = signs.reshape(len(signs), tables, table_bits) @ (1 << np.arange(table_bits))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * tables, pa.int32()), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "_keys"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "_keys"])
 
     kind = usable.schema["_label"].dataType.simpleString()
     coded = usable.mapInArrow(
         code, f"_row long, _id long, _label {kind}, _vec array<double>, _keys array<long>").checkpoint()
-    entries = coded.select("_row", "_label", F.posexplode("_keys").alias("_table", "_key"))
+    entries = coded.select("_row", "_label", F.size("_vec").alias("_width"), F.posexplode("_keys").alias("_table", "_key"))
 
     def rerank(group: pa.Table) -> pa.Table:
         """Links of each vector that no earlier table has shown, and enough of them to connect the group."""
@@ -109,9 +121,9 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
         a, b, n = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    dealt = in_blocks(entries, ["_label", "_table", "_key"], "_row")
+    dealt = in_blocks(entries, ["_label", "_width", "_table", "_key"], "_row")
     found = (dealt.join(coded.select("_row", "_id", "_vec", "_keys"), "_row")
-             .groupBy("_label", "_table", "_key", "_lo", "_hi").applyInArrow(rerank, "a long, b long, n long").checkpoint())
+             .groupBy("_label", "_width", "_table", "_key", "_lo", "_hi").applyInArrow(rerank, "a long, b long, n long").checkpoint())
     degree = found.where("b IS NULL").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("n_links"))
     per_id = degree.join(coded.select("_row", "_id"), "_row").groupBy("_id").agg(F.max("n_links").alias("n_links"))
     joined = components(found.where("b IS NOT NULL"), "a", "b")

@@ -50,6 +50,18 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert embedding_duplicates.linked_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_link_with_their_like(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, rng.normal(size=80).tolist(), 0)]
+    # Many pairs of near copies of one length, few of others, and a group that holds nothing else.
+    for length, groups, size in ((32, 100, 2), (33, 1, 2), (3, 2, 2), (64, 1, 60), (1, 1, 2)):
+        for centre in rng.normal(size=(groups, length)):
+            rows += [(len(rows) + i, (centre + rng.normal(size=length) * 0.03 * abs(centre).mean()).tolist(), 0) for i in range(size)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.linked_vectors(df).collect()}
+    assert got == plain.similar_vectors(rows, 0.98)
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     entries = spark.createDataFrame(
