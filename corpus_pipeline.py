@@ -30,10 +30,15 @@ def pass_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, and all without an id."""
-    found = near_duplicates.near_duplicates(docs)
-    copies = found.where("_doc != component_id").select(F.col("_doc").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    path = queries.new_folder(spark, "rows")
+    # Ids can repeat or be missing, so rows are told apart by a stored key.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates.near_duplicates(rows, doc_id="_row").select(F.col("_doc").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_first"))
+    return rows.join(kept.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
