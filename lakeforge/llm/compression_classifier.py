@@ -109,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
     try:
-        return zstandard.train_dictionary(size, [x for t in texts for x in _pieces(t)[:3]], k=200, d=8, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, [x for t in texts for x in _pieces(t)], k=200, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(texts)[:size]
 
