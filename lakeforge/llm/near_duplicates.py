@@ -73,14 +73,28 @@ def probes(similarity: float) -> int:
     return n
 
 
-def _keys(values: np.ndarray, count: int) -> np.ndarray:
-    """One key for every run of successive values among the first ``count``."""
+@lru_cache
+def unsure(size: int, percent: int) -> bool:
+    """Whether a set of ``size`` values can be similar enough to another without sharing a run."""
+    for common in range(1, size + 1):
+        # The most values that only one of both sets holds; each can part the common ones once.
+        others = 100 * common // percent - common
+        if others >= max(1, size - common) and common <= (RUN - 1) * (others + 1):
+            return True
+    return False
+
+
+def _keys(values: np.ndarray, count: int, percent: int) -> np.ndarray:
+    """One key for every run of successive values among the first ``count``, and for
+    every single value of a set that is keyed whole and may share no run."""
     head = values[:count]
     width = min(RUN, len(head))
     keys = np.zeros(len(head) - width + 1 if width else 0, np.uint64)
     for j in range(width):
         keys = (keys ^ head[j:len(head) - width + 1 + j]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(31)
+    if len(values) <= count and unsure(len(values), percent):
+        keys = np.concatenate([keys, values])
     return keys.view(np.int64)
 
 
@@ -150,7 +164,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
                 values = shingles(body.as_py(), words)
                 sizes.append(len(values))
                 digests.append(xxhash.xxh3_128_digest(values) if len(values) else None)
-                keys.append(_keys(values, count))
+                keys.append(_keys(values, count, percent))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(keys, pa.int64())],
                 names=["_doc", "n_shingles", "_set", "_keys"])
