@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import (compression_classifier, embedding_duplicates, near_duplicates, packing, piece_lattice,
-                           quality_rules, secret_scan, token_files, warc)
+                           quality_rules, secret_scan, sharding, token_files, warc)
 from lakeforge.session import checkpoint_root
 from lakeforge.sources.tables import read_table
 
@@ -104,3 +104,13 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = compression_classifier.score(read_table(spark, folder, "documents"), train_classifier(spark, folder))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("_score").alias("score"),
                          (F.col("_score") >= GOOD).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document to one of 24 shards with the same mixture of sources and list what the shards hold."""
+    path = new_folder(spark, "shards")
+    sharding.write_shards(read_table(spark, folder, "documents"), path, 24)
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
+    return sharding.read_shards(spark, path).select(
+        "row.doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
