@@ -107,10 +107,10 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every document to one of 24 shards with the same mixture of sources and list what the shards hold."""
-    path = new_folder(spark, "shards")
-    sharding.write_shards(read_table(spark, folder, "documents"), path, 24)
-    text = F.coalesce("row.text", F.lit("")).cast("binary")
-    return sharding.read_shards(spark, path).select(
-        "row.doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """The place of every document in 24 shards with the same mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign(docs, 24).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
