@@ -53,18 +53,16 @@ def month_name_padded(d: str | Column) -> Column:
     return F.rpad(F.date_format(col(d), "MMMM"), 9, " ")
 
 
-# Month/day/year text: one or two digit month and day, four digit year.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+def parse_mdy(text: str | Column, separators: str = "/") -> Column:
+    """Parse month/day/year text (leading zeros optional, four-digit year) into a date.
 
-
-def parse_mdy(text: str | Column) -> Column:
-    """Parse ``M/d/yyyy`` text (leading zeros optional) into a date.
-
-    Returns NULL unless the text has exactly that shape and names a real
-    calendar date: ``2/30/2023``, ``2023-02-30``, ``''`` and ``N/A`` give NULL.
+    One of ``separators`` stands between the parts, the same one twice. Returns
+    NULL unless the text has exactly that shape and names a real calendar date:
+    ``2/30/2023``, ``2023-02-30``, ``''`` and ``N/A`` give NULL.
     """
     t = col(text)
-    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
+    shape = t.rlike(rf"^[0-9]{{1,2}}([{separators}])[0-9]{{1,2}}\1[0-9]{{4}}\z")
+    return F.when(shape, F.try_to_date(F.translate(t, separators, "/" * len(separators)), "M/d/yyyy"))
 
 
 def micros_between(start: str, end: str) -> Column:

@@ -10,8 +10,10 @@ staged tuple per business id:
 2. if no current version of the id equals the staged tuple, a new version opens
    on the load date.
 
-Ids absent from the batch are untouched. Both steps are joins on the business
-id, so the work is one shuffle of the dimension and the staged batch.
+Ids absent from the batch are untouched. After its first staged tuple an id has
+one current version, so the loads that follow matter only where the tuple
+changes. All pending load dates are therefore applied at once: versions open at
+the change points of an id and last until the next one.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.scalars import differs
+from lakeforge.functions.scalars import col, differs
 
 
 # A surrogate key holds the load number, then the partition index and the row within it, in so many bits.
@@ -62,33 +64,57 @@ def initial_versions(tuples: DataFrame, load_date: dt.date) -> DataFrame:
             .withColumn("is_current", F.lit(True)))
 
 
-def apply_batch(versions: DataFrame, staged: DataFrame, key: str, business_id: str,
-                attributes: Sequence[str], load_date: dt.date,
-                open_end: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch of staged tuples (one row per business id).
+def apply_batches(versions: DataFrame, staged: DataFrame, key: str, business_id: str, attributes: Sequence[str],
+                  open_end: dt.date | None = None) -> DataFrame:
+    """All versions after the staged tuples of one or more load dates, applied in order.
 
-    Returns ``(kept, opened)``: all existing versions with closings applied,
-    and the new versions without keys. ``open_end`` is the ``valid_to`` of a
-    newly opened version (NULL when not given).
+    ``staged`` has one row per business id and ``load_date``. New versions have
+    a NULL key. ``open_end`` is the ``valid_to`` of a version that a load opens
+    and none closes (NULL when not given). A business id has as many staged rows
+    as there are load dates, so none is too large to order in one task.
     """
     attrs = list(attributes)
-    s = staged.select(F.col(business_id).alias("_s_id"), *[F.col(a).alias(f"_s_{a}") for a in attrs])
+    by_date = Window.partitionBy(business_id).orderBy("load_date")
+    differs_from_last = F.row_number().over(by_date) == 1
+    for a in attrs:
+        differs_from_last = differs_from_last | ~F.col(a).eqNullSafe(F.lag(a).over(by_date))
+    changes = (staged.select(business_id, *attrs, "load_date").withColumn("_changed", differs_from_last).where("_changed")
+               .withColumn("_next", F.lead("load_date").over(by_date))
+               .withColumn("_first", F.row_number().over(by_date) == 1))
+
+    s = changes.where("_first").select(F.col(business_id).alias("_s_id"), F.col("load_date").alias("_s_date"),
+                                       F.col("_next").alias("_s_next"), *[F.col(a).alias(f"_s_{a}") for a in attrs])
     joined = versions.join(s, versions[business_id] == s["_s_id"], "left")
-    closing = (F.col("is_current") & F.col("_s_id").isNotNull()
-               & differs([F.col(a) for a in attrs], [F.col(f"_s_{a}") for a in attrs]))
-    kept = joined.select(
-        key, business_id, *attrs, "valid_from",
-        F.when(closing, F.lit(load_date - dt.timedelta(days=1))).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"))
-
-    # A current version equal to the staged tuple never closes, so checking
-    # before or after the closings gives the same answer.
+    changed = differs([F.col(a) for a in attrs], [F.col(f"_s_{a}") for a in attrs])
+    # A current version ends with the first staged tuple, or with the second if it equals the first.
+    end = F.when(F.col("is_current") & F.col("_s_id").isNotNull(),
+                 F.when(changed, F.col("_s_date")).otherwise(F.col("_s_next")))
+    kept = joined.select(key, business_id, *attrs, "valid_from",
+                         F.coalesce(F.date_sub(end, 1), "valid_to").alias("valid_to"),
+                         (F.col("is_current") & end.isNull()).alias("is_current"))
+
     current = versions.where("is_current").select(
         F.col(business_id).alias("_c_id"), *[F.col(a).alias(f"_c_{a}") for a in attrs])
-    same = [staged[business_id] == current["_c_id"]] + [staged[a].eqNullSafe(current[f"_c_{a}"]) for a in attrs]
-    opened = (staged.join(current, same, "left_anti")
-              .select(business_id, *attrs)
-              .withColumn("valid_from", F.lit(load_date))
-              .withColumn("valid_to", F.lit(open_end).cast("date"))
-              .withColumn("is_current", F.lit(True)))
-    return kept, opened
+    same = [changes["_first"], changes[business_id] == current["_c_id"]] + [
+        changes[a].eqNullSafe(current[f"_c_{a}"]) for a in attrs]
+    opened = changes.join(current, same, "left_anti").select(
+        F.lit(None).cast("bigint").alias(key), business_id, *attrs, F.col("load_date").alias("valid_from"),
+        F.coalesce(F.date_sub("_next", 1), F.lit(open_end).cast("date")).alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"))
+    return kept.unionByName(opened)
+
+
+def versions_before(versions: DataFrame, load_date: dt.date, first_date: dt.date, open_end: dt.date | None = None) -> DataFrame:
+    """The versions as they were before ``load_date`` was applied, for a history that began on ``first_date``.
+
+    Later versions go, and those that ended with that load or a later one are open again.
+    """
+    reopened = ~F.col("is_current") & (F.col("valid_to") >= F.lit(load_date - dt.timedelta(days=1)))
+    end = F.when(F.col("valid_from") > F.lit(first_date), F.lit(open_end).cast("date"))
+    return versions.where(F.col("valid_from") < F.lit(load_date)).withColumns({
+        "valid_to": F.when(reopened, end).otherwise(F.col("valid_to")), "is_current": F.col("is_current") | reopened})
+
+
+def valid_on(valid_from: str | Column, valid_to: str | Column, day: Column) -> Column:
+    """Whether a version is valid on a day, which for a load date means current once that load is applied."""
+    return (col(valid_from) <= day) & (col(valid_to).isNull() | (col(valid_to) >= day))

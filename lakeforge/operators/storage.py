@@ -86,6 +86,46 @@ class CommitLog:
             stream.close()
 
 
+class Journal:
+    """The state of a job as one JSON record; every change is a new numbered file, and the last one counts.
+
+    A reader opens one file however many changes there were. A record is
+    written under another name first, so a half-written one never counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _last(self) -> int:
+        hpath, fs = _fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+
+    def read(self) -> dict:
+        """The last record, empty if there is none."""
+        last = self._last()
+        if not last:
+            return {}
+        hpath, fs = _fs(self.spark, f"{self.path}/{last}.json")
+        stream = fs.open(hpath)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write(self, record: dict) -> None:
+        number = self._last() + 1
+        draft, fs = _fs(self.spark, f"{self.path}/_{number}.draft")
+        stream = fs.create(draft, True)
+        try:
+            stream.write(bytearray(json.dumps(record, sort_keys=True, default=str).encode("utf-8")))
+        finally:
+            stream.close()
+        if not fs.rename(draft, _fs(self.spark, f"{self.path}/{number}.json")[0]):
+            raise RuntimeError(f"{self.path}: another process wrote record {number}")
+
+
 def write_part(df: DataFrame, path: str, column: str, value: object) -> None:
     """Write one unit of a table to its own folder, replacing what an earlier attempt left there.
 

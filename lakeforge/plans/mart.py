@@ -38,7 +38,7 @@ def mart_load_summary(wh: Warehouse, store: ExtractStore) -> DataFrame:
     files = (store.file_log().where(F.col("load_date").isin(dates)).groupBy("load_date")
              .agg(F.sum("lines_read").alias("lines_read"), F.sum("lines_rejected").alias("lines_rejected")))
     orders = wh.orders()
-    lines = wh.batch_lines(store).where(F.col("load_date") != F.lit(dates[0]))
+    lines = wh.batch_lines(store).where(F.col("load_date") != F.lit(wh.first_date()))
     known = orders.select(F.col("order_id").alias("_oid"), F.col("load_date").alias("_od")).distinct()
     skipped = (lines.join(known, (lines["order_id"] == known["_oid"]) & (known["_od"] < lines["load_date"]),
                           "left_semi")

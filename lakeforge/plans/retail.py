@@ -18,15 +18,9 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.ranking import first_per_key, top_per_group
 from lakeforge.operators.stats import approx_distinct, exact_percentiles, join_on_keys
-from lakeforge.sources.extract import LINE_COLUMNS, SOURCE_COLUMNS, extract_store
+from lakeforge.sources.extract import DECLARED_WIDTHS, LINE_COLUMNS, SOURCE_COLUMNS, extract_store
 from lakeforge.sources.tables import read_table
 
-# Declared column widths of the warehouse, in characters.
-DECLARED_WIDTHS = {
-    "order_id": 50, "ship_mode": 50, "customer_id": 50, "customer_name": 100, "segment": 50,
-    "country": 50, "city": 100, "state": 50, "postal_code": 20, "region": 50, "product_id": 50,
-    "category": 50, "sub_category": 50, "product_name": 200,
-}
 # Narrower widths of the star location table.
 STAR_LOCATION_WIDTHS = {"city": 50, "postal_code": 10, "region": 20}
 

@@ -1,12 +1,16 @@
-"""Incremental warehouse loads from ingested extract lines: a star schema and a
+"""Incremental warehouse loads from ingested order lines: a star schema and a
 sales mart.
 
-Batches are the ingested lines grouped by load date and applied in ascending
-order, each exactly once. A file that arrives late takes the load back to its date:
-that batch and all later ones are applied again, as if every file had been there. A batch writes a new snapshot of the customer and
-product dimensions, appends its new locations and order lines as partitions
-of their tables, and is committed last; a rerun applies only uncommitted load
-dates and overwrites any half-written output of an interrupted one.
+Batches are the ingested lines grouped by load date. A run applies all pending
+load dates in one pass, with the result of applying them in order, each once:
+versions open and close where an id's attributes change between load dates, and
+a line binds to the versions that were current on its own load date. A run
+writes a new snapshot of the customer and product dimensions and adds its
+locations and order lines as a part of their tables. A journal record then names
+the load dates and the parts that count, so readers see a run whole or not at
+all, and an interrupted one is simply done again. A file that arrives late takes
+the load back to its date: that date and all later ones are applied again on
+top of what was there before, and older parts count only up to that date.
 
 The two loads bind order lines differently:
 
@@ -20,16 +24,16 @@ The two loads bind order lines differently:
   of an order id stored by an earlier batch. Newly opened customer versions
   end on 9999-12-31.
 
-Per-batch summaries are derived afterwards from the versioned history and
-the partitioned tables, so the load itself runs no counting jobs.
+Stored order lines are sorted by order date. A star run compares its lines only
+with stored ones of the same order months, which the scan finds by the files'
+statistics, so a load doesn't grow with the history. Per-batch summaries are
+derived afterwards from the versioned history and the stored rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
-import time
+from calendar import monthrange
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +43,12 @@ from pyspark.sql import types as T
 from lakeforge.functions.scalars import date_key, month_name_padded
 from lakeforge.operators import checks
 from lakeforge.operators.ranking import first_per_key
-from lakeforge.operators.scd2 import add_surrogate_key, apply_batch, initial_versions
-from lakeforge.operators.storage import CommitLog, read_parts, write_part
-from lakeforge.plans.retail import DECLARED_WIDTHS, STAR_LOCATION_WIDTHS
+from lakeforge.operators.scd2 import (add_surrogate_key, apply_batches, initial_versions, packed_key, valid_on,
+                                      versions_before)
+from lakeforge.operators.storage import Journal
+from lakeforge.plans.retail import STAR_LOCATION_WIDTHS
 from lakeforge.session import folder_lock, state_folder
-from lakeforge.sources.extract import LINE_SCHEMA, ExtractStore, extract_store
+from lakeforge.sources.extract import DECLARED_WIDTHS, LINE_SCHEMA, ExtractStore, extract_store
 from lakeforge.sources.tables import table_path
 
 CUSTOMER_ATTRS = ["customer_name", "segment"]
@@ -66,6 +71,12 @@ SCHEMAS = {
 MART_OPEN_END = dt.date(9999, 12, 31)
 
 
+def order_months(lines: DataFrame) -> list[dt.date]:
+    """The first days of the months in which lines were ordered; a calendar bounds their number."""
+    months = lines.where("order_date IS NOT NULL").select(F.trunc("order_date", "month").alias("m")).distinct().collect()
+    return sorted(r.m for r in months)
+
+
 def _plain_equal(left: DataFrame, right: DataFrame, cols, prefix: str) -> list[Column]:
     return [left[c] == right[f"{prefix}{c}"] for c in cols]
 
@@ -74,6 +85,50 @@ def _prefixed(df: DataFrame, cols, prefix: str, keep=()) -> DataFrame:
     return df.select(*keep, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
 
 
+def _complete(cols) -> Column:
+    """Whether no column is NULL; only then can a row equal a stored one."""
+    out = F.lit(True)
+    for c in cols:
+        out = out & F.col(c).isNotNull()
+    return out
+
+
+def staged_customers(lines: DataFrame) -> DataFrame:
+    """One tuple per customer and load date: that of the latest order, then of the highest row id."""
+    return first_per_key(
+        lines.select("customer_id", *CUSTOMER_ATTRS, "load_date", "order_date", "row_id"), ["customer_id", "load_date"],
+        [F.desc("order_date"), F.desc("row_id")] + [F.asc_nulls_first(a) for a in CUSTOMER_ATTRS],
+    ).select("customer_id", *CUSTOMER_ATTRS, "load_date")
+
+
+def staged_products(lines: DataFrame) -> DataFrame:
+    """One tuple per product and load date: the smallest."""
+    return (lines.groupBy("product_id", "load_date").agg(F.min(F.struct(*PRODUCT_ATTRS)).alias("_t"))
+            .select("product_id", *[F.col(f"_t.{a}").alias(a) for a in PRODUCT_ATTRS], "load_date"))
+
+
+def new_locations(lines: DataFrame) -> DataFrame:
+    """Distinct address tuples with the load date that brings them; one with a NULL comes anew with every load."""
+    again = F.when(~_complete(LOCATION_COLS), F.col("load_date"))
+    return lines.groupBy(*LOCATION_COLS, again.alias("_again")).agg(F.min("load_date").alias("load_date")).drop("_again")
+
+
+def bind_locations(lines: DataFrame, locations: DataFrame, how: str) -> DataFrame:
+    loc = _prefixed(locations, LOCATION_COLS, "_l_", keep=["location_pk"])
+    return lines.join(loc, _plain_equal(lines, loc, LOCATION_COLS, "_l_"), how)
+
+
+def bind_current(lines: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
+    """Lines with every customer and product version current after their load date, and their location."""
+    def current(df: DataFrame, versions: DataFrame, key: str, business_id: str) -> DataFrame:
+        v = versions.select(key, F.col(business_id).alias("_id"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+        on = [df[business_id] == v["_id"], valid_on("_from", "_to", df["load_date"])]
+        return df.join(v, on).drop("_id", "_from", "_to")
+
+    bound = current(current(lines, customers, "customer_pk", "customer_id"), products, "product_pk", "product_id")
+    return bind_locations(bound, locations, "inner").select(*LINE_KEY, "load_date")
+
+
 class Warehouse:
     """Versioned dimensions and order lines of one load kind over one extract source."""
 
@@ -84,145 +139,143 @@ class Warehouse:
         self.root = root
         self.kind = kind
         self.open_end = MART_OPEN_END if kind == "mart" else None
-        self.batch_log = CommitLog(spark, f"{root}/_committed_batches")
-        self.run_log = CommitLog(spark, f"{root}/_published")
-        self._dates: list[dt.date] | None = None
+        self.journal = Journal(spark, f"{root}/_runs")
+        self.publications = Journal(spark, f"{root}/_published")
+        # The applied files by load date, the first load date with a line, the number of the last run, and the
+        # parts that count: pairs of a run and the load date before which its rows do.
+        self.applied = self.journal.read() or {"files": {}, "first": None, "run": 0, "parts": []}
 
     # ---- committed state -------------------------------------------------
     def committed_dates(self) -> list[dt.date]:
-        if self._dates is None:
-            self._dates = [dt.date.fromisoformat(d) for d in self.batch_log.applied()]
-        return list(self._dates)
+        return [dt.date.fromisoformat(d) for d in sorted(self.applied["files"])]
 
-    def _snapshot(self, table: str, load_date: dt.date) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}/v={load_date.isoformat()}")
+    def first_date(self) -> dt.date | None:
+        """The load date of the first batch."""
+        return dt.date.fromisoformat(self.applied["first"]) if self.applied["first"] else None
 
-    def state(self) -> str:
-        """A checksum of the applied batches, which changes whenever one is applied again."""
-        return hashlib.sha256(json.dumps(self.batch_log.records(), sort_keys=True).encode()).hexdigest()
+    def _path(self, table: str, run: int) -> str:
+        return f"{self.root}/{table}/run={run}"
 
-    def _partitioned(self, table: str, dates: list[dt.date]) -> DataFrame:
+    def _rows(self, table: str, parts: list) -> DataFrame:
         schema = SCHEMAS["locations" if table == "locations" else f"{self.kind}_orders"]
-        return read_parts(self.spark, f"{self.root}/{table}", "load_date", dates, schema)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        counts = F.lit(False)
+        for run, before in parts:
+            counts = counts | ((F.col("run") == run) & (F.col("load_date") < before if before else F.lit(True)))
+        return (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.IntegerType())]))
+                .option("basePath", f"{self.root}/{table}").parquet(*[self._path(table, run) for run, _ in parts])
+                .where(counts).drop("run"))
 
     def customers(self) -> DataFrame:
-        return self._snapshot("customers", self.committed_dates()[-1])
+        return self.spark.read.parquet(self._path("customers", self.applied["run"]))
 
     def products(self) -> DataFrame:
-        return self._snapshot("products", self.committed_dates()[-1])
+        return self.spark.read.parquet(self._path("products", self.applied["run"]))
 
     def locations(self) -> DataFrame:
-        return self._partitioned("locations", self.committed_dates())
+        return self._rows("locations", self.applied["parts"])
 
     def orders(self) -> DataFrame:
-        return self._partitioned("orders", self.committed_dates())
-
-    # ---- applying a batch ------------------------------------------------
-    def _dimension(self, table: str, key: str, business_id: str, attrs: list[str], staged: DataFrame,
-                   batch: DataFrame, load_date: dt.date, previous: dt.date | None, ordinal: int) -> DataFrame:
-        if previous is None:
-            out = add_surrogate_key(initial_versions(batch.select(business_id, *attrs), load_date), key, ordinal)
+        return self._rows("orders", self.applied["parts"])
+
+    # ---- applying load dates ---------------------------------------------
+    def _dimension(self, table: str, key: str, business_id: str, attrs: list[str], staged: DataFrame, lines: DataFrame,
+                   first: dt.date, since: dt.date, run: int) -> DataFrame:
+        """Write the dimension's snapshot after all load dates from ``since`` on."""
+        open_end = self.open_end if table == "customers" else None
+        if first < since:
+            before = versions_before(getattr(self, table)(), since, first, open_end)
         else:
-            before = self._snapshot(table, previous)
-            kept, opened = apply_batch(before, staged, key, business_id, attrs, load_date,
-                                       self.open_end if table == "customers" else None)
-            out = kept.unionByName(add_surrogate_key(opened, key, ordinal))
-        cols = [key, business_id, *attrs, "valid_from", "valid_to", "is_current"]
-        out.select(*cols).write.mode("overwrite").parquet(f"{self.root}/{table}/v={load_date.isoformat()}")
-        return self._snapshot(table, load_date)
-
-    def apply(self, batch: DataFrame, load_date: dt.date, previous: dt.date | None,
-              earlier: list[dt.date], files: list[str]) -> None:
-        """Apply one load date's lines on top of the state after ``previous``."""
-        ordinal = len(earlier) + 1
-        batch = batch.withColumn("profit", F.col("profit").cast("decimal(12,2)"))
-        staged_customers = first_per_key(
-            batch.select("customer_id", *CUSTOMER_ATTRS, "order_date", "row_id"), ["customer_id"],
-            [F.desc("order_date"), F.desc("row_id")] + [F.asc_nulls_first(a) for a in CUSTOMER_ATTRS],
-        ).select("customer_id", *CUSTOMER_ATTRS)
-        staged_products = (batch.groupBy("product_id").agg(F.min(F.struct(*PRODUCT_ATTRS)).alias("_t"))
-                           .select("product_id", *[F.col(f"_t.{a}").alias(a) for a in PRODUCT_ATTRS]))
-        # The three dimension writes are independent Spark jobs; submit them together.
+            tuples = lines.where(F.col("load_date") == F.lit(first)).select(business_id, *attrs)
+            before = initial_versions(tuples, first).withColumn(key, F.lit(None).cast("bigint"))
+        out = apply_batches(before, staged.where(F.col("load_date") > F.lit(first)), key, business_id, attrs, open_end)
+        keyed = out.withColumn(key, F.coalesce(key, packed_key(run, F.monotonically_increasing_id())))
+        keyed.select(key, business_id, *attrs, "valid_from", "valid_to", "is_current").write.mode("overwrite").parquet(self._path(table, run))
+        return self.spark.read.parquet(self._path(table, run))
+
+    def _apply(self, lines: DataFrame, first: dt.date, since: dt.date, run: int, parts: list) -> None:
+        """Write the dimensions, and the locations and order lines that the load dates from ``since`` on add."""
+        lines = lines.withColumn("profit", F.col("profit").cast("decimal(12,2)"))
+
         def locations_job() -> None:
-            tuples = batch.select(*LOCATION_COLS).distinct()
-            if earlier:
-                s = _prefixed(self._partitioned("locations", earlier), LOCATION_COLS, "_l_")
+            tuples = new_locations(lines)
+            if parts:
+                s = _prefixed(self._rows("locations", parts), LOCATION_COLS, "_l_")
                 tuples = tuples.join(s, _plain_equal(tuples, s, LOCATION_COLS, "_l_"), "left_anti")
-            write_part(add_surrogate_key(tuples, "location_pk", ordinal).select("location_pk", *LOCATION_COLS),
-                       f"{self.root}/locations", "load_date", load_date)
+            add_surrogate_key(tuples, "location_pk", run).write.mode("overwrite").parquet(self._path("locations", run))
 
+        # The three dimension writes are independent Spark jobs; submit them together.
         with ThreadPoolExecutor(max_workers=3) as pool:
             c_job = pool.submit(self._dimension, "customers", "customer_pk", "customer_id", CUSTOMER_ATTRS,
-                                staged_customers, batch, load_date, previous, ordinal)
+                                staged_customers(lines), lines, first, since, run)
             p_job = pool.submit(self._dimension, "products", "product_pk", "product_id", PRODUCT_ATTRS,
-                                staged_products, batch, load_date, previous, ordinal)
+                                staged_products(lines), lines, first, since, run)
             l_job = pool.submit(locations_job)
             customers, products = c_job.result(), p_job.result()
             l_job.result()
-        locations = self._partitioned("locations", earlier + [load_date])
-
-        stored_orders = self._partitioned("orders", earlier) if earlier else None
+        locations = self._rows("locations", [*parts, [run, None]])
         if self.kind == "star":
-            rows = self._star_rows(batch, customers, products, locations, stored_orders, previous is None)
-            rows = add_surrogate_key(rows, "order_pk", ordinal).select("order_pk", *LINE_KEY)
+            rows = add_surrogate_key(self._star_rows(lines, customers, products, locations, first, since, parts), "order_pk", run)
         else:
-            rows = self._mart_rows(batch, customers, products, locations, stored_orders, previous is None)
-        write_part(rows, f"{self.root}/orders", "load_date", load_date)
-        self.batch_log.commit(load_date.isoformat(), {"committed_at": time.time(), "inputs": sorted(files)})
-        self._dates = None
-
-    def _bind_locations(self, lines: DataFrame, locations: DataFrame, how: str) -> DataFrame:
-        loc = _prefixed(locations, LOCATION_COLS, "_l_", keep=["location_pk"])
-        return lines.join(loc, _plain_equal(lines, loc, LOCATION_COLS, "_l_"), how)
-
-    def _star_rows(self, batch, customers, products, locations, stored_orders, first: bool) -> DataFrame:
-        if first:
-            c = _prefixed(customers, ["customer_id", *CUSTOMER_ATTRS], "_c_", keep=["customer_pk"])
-            p = _prefixed(products, ["product_id", *PRODUCT_ATTRS], "_p_", keep=["product_pk"])
-            bound = (batch.join(c, _plain_equal(batch, c, ["customer_id", *CUSTOMER_ATTRS], "_c_"), "left")
+            rows = self._mart_rows(lines, customers, products, locations, parts)
+        # Sorted files let later runs skip other months by the statistics of their pages.
+        rows.sortWithinPartitions("order_date").write.mode("overwrite").parquet(self._path("orders", run))
+
+    def _star_rows(self, lines: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame,
+                   first: dt.date, since: dt.date, parts: list) -> DataFrame:
+        bound = bind_current(lines.where(F.col("load_date") > F.lit(first)), customers, products, locations)
+        if first >= since:
+            c, p = (_prefixed(v.where(F.col("valid_from") == F.lit(first)), [i, *attrs], prefix, keep=[key])
+                    for v, i, attrs, prefix, key in ((customers, "customer_id", CUSTOMER_ATTRS, "_c_", "customer_pk"),
+                                                     (products, "product_id", PRODUCT_ATTRS, "_p_", "product_pk")))
+            batch = lines.where(F.col("load_date") == F.lit(first))
+            exact = (batch.join(c, _plain_equal(batch, c, ["customer_id", *CUSTOMER_ATTRS], "_c_"), "left")
                      .join(p, _plain_equal(batch, p, ["product_id", *PRODUCT_ATTRS], "_p_"), "left"))
-            return self._bind_locations(bound, locations, "left").select(*LINE_KEY).distinct()
-        current_c = customers.where("is_current").select("customer_pk", "customer_id")
-        current_p = products.where("is_current").select("product_pk", "product_id")
-        bound = self._bind_locations(batch.join(current_c, "customer_id").join(current_p, "product_id"),
-                                     locations, "inner").select(*LINE_KEY)
-        complete = F.lit(True)
-        for c in LINE_KEY:
-            complete = complete & F.col(c).isNotNull()
-        keyed = bound.where(complete).dropDuplicates(LINE_KEY)
-        if stored_orders is not None:
-            # Only stored lines of orders present in the batch can conflict; the semi join on the
-            # batch's order ids filters the stored table before the eleven-column comparison.
-            batch_orders = keyed.select("order_id").distinct()
-            stored = (stored_orders.where(complete).select(*LINE_KEY)
-                      .join(batch_orders, "order_id", "left_semi"))
-            keyed = keyed.join(stored, LINE_KEY, "left_anti")
-        return keyed.unionByName(bound.where(~complete))
-
-    def _mart_rows(self, batch, customers, products, locations, stored_orders, first: bool) -> DataFrame:
-        lines = batch
-        if not first:
-            customers = customers.where("is_current")
-            products = products.where("is_current")
-            if stored_orders is not None:
-                batch_orders = lines.select("order_id").distinct()
-                known = stored_orders.select("order_id").join(batch_orders, "order_id", "left_semi")
-                lines = lines.join(known, "order_id", "left_anti")
-        bound = (lines.join(customers.select("customer_pk", "customer_id"), "customer_id")
-                 .join(products.select("product_pk", "product_id"), "product_id"))
-        return self._bind_locations(bound, locations, "inner").select(*LINE_KEY)
+            bound = bound.unionByName(bind_locations(exact, locations, "left").select(*LINE_KEY, "load_date").distinct())
+        keyed = bound.where(_complete(LINE_KEY)).groupBy(*LINE_KEY).agg(F.min("load_date").alias("load_date"))
+        if parts:
+            keyed = keyed.join(self.stored_lines(parts, order_months(lines)), LINE_KEY, "left_anti")
+        return keyed.unionByName(bound.where(~_complete(LINE_KEY)))
+
+    def stored_lines(self, parts: list, months: list[dt.date]) -> DataFrame:
+        """The complete stored order lines of some order months."""
+        wanted = F.lit(False)
+        for month in months:
+            wanted = wanted | F.col("order_date").between(F.lit(month), F.lit(month.replace(day=monthrange(month.year, month.month)[1])))
+        return self._rows("orders", parts).where(wanted & _complete(LINE_KEY)).select(*LINE_KEY)
+
+    def _mart_rows(self, lines: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame, parts: list) -> DataFrame:
+        if parts:
+            known = self._rows("orders", parts).select("order_id").distinct()
+            lines = lines.join(known, "order_id", "left_anti")
+        bound = bind_current(lines, customers, products, locations)
+        # An order counts as known once a load stored a line of it.
+        stored_by = bound.groupBy("order_id").agg(F.min("load_date").alias("load_date"))
+        return bound.join(stored_by, ["order_id", "load_date"], "left_semi")
 
     def run(self, store: ExtractStore) -> list[dt.date]:
-        """Apply every load date whose files aren't all applied, and all dates after it, in order."""
-        files = store.files_by_date()
-        pending = [dt.date.fromisoformat(d) for d in self.batch_log.stale(files)]
-        self._dates = None
-        done, lines = self.committed_dates(), store.lines()
-        for load_date in pending:
-            self.apply(lines.where(F.col("load_date") == F.lit(load_date)), load_date, done[-1] if done else None,
-                       list(done), files[load_date.isoformat()])
-            done.append(load_date)
-        return pending
+        """Apply every load date whose files aren't all applied, and all dates after it."""
+        files, done = store.files_by_date(), self.applied["files"]
+        changed = [d for d in {*files, *done} if files.get(d) != done.get(d)]
+        if not changed:
+            return []
+        since = min(changed)
+        due = sorted(d for d in files if d >= since)
+        start = dt.date.fromisoformat(since)
+        lines = store.lines().where(F.col("load_date") >= F.lit(start))
+        parts = [[run, min(before or since, since)] for run, before in self.applied["parts"]]
+        first = self.applied["first"]
+        if first is None or first >= since:
+            # Load dates without a valid line come before the first batch; nothing older is left.
+            first, parts = lines.agg(F.min("load_date").cast("string")).first()[0], []
+        run = self.applied["run"] + 1
+        if first is not None:
+            self._apply(lines, dt.date.fromisoformat(first), start, run, parts)
+            parts.append([run, None])
+        self.applied = {"files": files, "first": first, "run": run, "parts": parts}
+        self.journal.write(self.applied)
+        return [dt.date.fromisoformat(d) for d in due]
 
     # ---- derived views ---------------------------------------------------
     def bound_orders(self) -> DataFrame:
@@ -265,20 +318,12 @@ def mart_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, Extract
 
 # ---- star publication ------------------------------------------------------
 
-def _current_run(wh: Warehouse) -> dict | None:
-    runs = wh.run_log.records()
-    if not runs:
-        return None
-    run_id = max(runs)
-    return {"run_id": run_id, **runs[run_id]}
-
-
-def _is_fresh(run: dict | None, wh: Warehouse) -> bool:
-    return run is not None and run.get("state") == wh.state()
+def _is_fresh(publication: dict, wh: Warehouse) -> bool:
+    return publication.get("run") == wh.applied["run"]
 
 
-def _new_run() -> str:
-    """A name for a publication; later ones sort last."""
+def _new_folder() -> str:
+    """A name for a publication's folder; later ones sort last."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -305,13 +350,12 @@ def publish_star(wh: Warehouse) -> str | None:
     the run's check report; they are expected in raw extracts and do not stop
     publication.
     """
-    dates = wh.committed_dates()
-    if not dates:
+    if not wh.first_date():
         return None
-    current = _current_run(wh)
+    current = wh.publications.read()
     if _is_fresh(current, wh):
-        return current["run_id"]
-    run_id = _new_run()
+        return current["folder"]
+    run_id = _new_folder()
     base = f"{wh.root}/published/{run_id}"
     customers, products, locations = wh.customers(), wh.products(), wh.locations()
     writes = [
@@ -367,15 +411,15 @@ def publish_star(wh: Warehouse) -> str | None:
     bad = {k: v for k, v in failed.items() if v}
     if bad:
         raise RuntimeError(f"star publication {run_id} failed its checks: {bad}")
-    wh.run_log.commit(run_id, {"state": wh.state(), "last_load_date": dates[-1].isoformat()})
+    wh.publications.write({"folder": run_id, "run": wh.applied["run"]})
     return run_id
 
 
 def published(wh: Warehouse, table: str) -> DataFrame:
-    run = _current_run(wh)
-    if run is None:
-        raise RuntimeError("no star publication exists yet")
-    return wh.spark.read.parquet(f"{wh.root}/published/{run['run_id']}/{table}")
+    publication = wh.publications.read()
+    if not publication:
+        raise RuntimeError("nothing is published yet")
+    return wh.spark.read.parquet(f"{wh.root}/published/{publication['folder']}/{table}")
 
 
 # ---- mart publication ------------------------------------------------------
@@ -390,15 +434,14 @@ def build_mart_sales(wh: Warehouse, table_name: str = "mart_sales") -> str | Non
     It is rebuilt from scratch in a new folder whenever the committed batches
     changed, then registered in the session catalog; readers of the old table keep it.
     """
-    dates = wh.committed_dates()
-    if not dates:
+    if not wh.first_date():
         return None
-    current = _current_run(wh)
+    current = wh.publications.read()
     if _is_fresh(current, wh):
-        return f"{wh.root}/published/{current['run_id']}/mart_sales"
-    run_id = _new_run()
+        return f"{wh.root}/published/{current['folder']}/mart_sales"
+    run_id = _new_folder()
     path = f"{wh.root}/published/{run_id}/mart_sales"
     (wh.bound_orders().select(*MART_SALES_COLUMNS)
      .write.mode("overwrite").option("path", path).saveAsTable(table_name))
-    wh.run_log.commit(run_id, {"state": wh.state(), "last_load_date": dates[-1].isoformat()})
+    wh.publications.write({"folder": run_id, "run": wh.applied["run"]})
     return path

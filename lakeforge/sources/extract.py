@@ -11,8 +11,8 @@ every failing row aside with the first rule it fails:
 3. ``bad_ship_date``: ship_date is present but not a real ``M/d/yyyy`` date.
 
 The ingest is committed per extract file. Output is partitioned by load date
-and file; a file's partition is overwritten whole, and a commit record is
-written after it, so a restart loads exactly the files without a record.
+and file; a file's partition is overwritten whole, and the record of committed
+files is written after it, so a restart loads exactly the files it doesn't list.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.functions.scalars import parse_mdy
-from lakeforge.operators.storage import CommitLog, write_partitions
+from lakeforge.operators.storage import Journal, write_partitions
 from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.tables import read_table, table_path
 
@@ -43,6 +43,12 @@ SOURCE_FIELDS = [
 SOURCE_COLUMNS = [name for name, _ in SOURCE_FIELDS]
 SOURCE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in SOURCE_FIELDS])
 
+# Declared column widths of the warehouse, in characters.
+DECLARED_WIDTHS = {
+    "order_id": 50, "ship_mode": 50, "customer_id": 50, "customer_name": 100, "segment": 50,
+    "country": 50, "city": 100, "state": 50, "postal_code": 20, "region": 50, "product_id": 50,
+    "category": 50, "sub_category": 50, "product_name": 200,
+}
 # Columns added on delivery: the file a row came in and the day that file was loaded.
 DELIVERY_FIELDS = [("source_file", T.StringType()), ("load_date", T.DateType())]
 
@@ -110,13 +116,13 @@ class ExtractStore:
         self.root = root
         self.lines_path = f"{root}/lines"
         self.quarantine_path = f"{root}/quarantine"
-        self.log = CommitLog(spark, f"{root}/_committed_files")
+        self.log = Journal(spark, f"{root}/_committed_files")
         self._records: dict[str, dict] | None = None
 
     def records(self) -> dict[str, dict]:
         """Commit records per file: load date, lines read and lines rejected."""
         if self._records is None:
-            self._records = self.log.records()
+            self._records = self.log.read()
         return self._records
 
     def file_log(self) -> DataFrame:
@@ -135,7 +141,7 @@ class ExtractStore:
         out: dict[str, list[str]] = {}
         for name, r in self.records().items():
             out.setdefault(r["load_date"], []).append(name)
-        return out
+        return {d: sorted(names) for d, names in out.items()}
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         files = self.committed_files()
@@ -177,10 +183,9 @@ class ExtractStore:
                           F.count("reason").alias("lines_rejected")).collect())
         finally:
             validated.unpersist()
-        for r in stats:
-            self.log.commit(r.source_file, {"load_date": r.load_date.isoformat(),
-                                            "lines_read": r.lines_read, "lines_rejected": r.lines_rejected})
-        self._records = None
+        self._records = {**self.records(), **{r.source_file: {
+            "load_date": r.load_date.isoformat(), "lines_read": r.lines_read, "lines_rejected": r.lines_rejected} for r in stats}}
+        self.log.write(self._records)
         return names
 
 

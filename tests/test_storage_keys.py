@@ -1,7 +1,10 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from lakeforge.operators.scd2 import PARTITION_BITS, ROW_BITS, add_surrogate_key, apply_batch, initial_versions, packed_key
-from lakeforge.operators.storage import CommitLog
+from lakeforge.operators.scd2 import (PARTITION_BITS, ROW_BITS, add_surrogate_key, apply_batches, initial_versions, packed_key,
+                                      versions_before)
+from lakeforge.operators.storage import CommitLog, Journal
 
 
 def test_commit_log_round_trip(spark, tmp_path):
@@ -38,23 +41,34 @@ def test_late_inputs_make_later_units_due_again(spark, tmp_path):
     assert log.stale({"a": ["a1"], "b": ["b1"], "c": ["c1"]}) == ["b", "c"] and log.applied() == ["a"]
 
 
-def test_apply_batch_closes_and_opens(spark):
-    import datetime as dt
-
-    # Made-up versions: C1 has two current tuples, C2 one; the batch stages C1/A and a new C3.
-    start = dt.date(2024, 1, 1)
-    tuples = spark.createDataFrame([("C1", "A"), ("C1", "B"), ("C2", "X")], "id string, seg string")
-    versions = add_surrogate_key(initial_versions(tuples, start), "pk", 1)
-    staged = spark.createDataFrame([("C1", "A"), ("C3", None)], "id string, seg string")
-    load = dt.date(2024, 2, 1)
-    kept, opened = apply_batch(versions, staged, "pk", "id", ["seg"], load)
-    rows = {(r.id, r.seg): (r.valid_to, r.is_current) for r in kept.collect()}
-    assert rows[("C1", "A")] == (None, True)
-    assert rows[("C1", "B")] == (dt.date(2024, 1, 31), False)
-    assert rows[("C2", "X")] == (None, True)
-    assert {(r.id, r.seg, r.valid_from) for r in opened.collect()} == {("C3", None, load)}
-    again = apply_batch(kept.unionByName(add_surrogate_key(opened, "pk", 2)),
-                        spark.createDataFrame([("C3", None)], "id string, seg string"), "pk", "id", ["seg"],
-                        dt.date(2024, 3, 1))[1]
-    assert again.count() == 0
-    assert kept.where(F.col("is_current")).count() == 2
+def test_journal_keeps_the_last_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.read() == {}
+    for n in range(12):
+        journal.write({"n": n})
+    assert journal.read() == {"n": 11}
+
+
+def test_load_dates_close_and_open_versions(spark):
+    # Made-up versions: C1 has two current tuples, C2 one; C4's tuple changes, returns and stays.
+    day = lambda month: dt.date(2024, month, 1)
+    eve = lambda month: day(month) - dt.timedelta(days=1)
+    tuples = spark.createDataFrame([("C1", "A"), ("C1", "B"), ("C2", "X"), ("C4", "A")], "id string, seg string")
+    versions = add_surrogate_key(initial_versions(tuples, day(1)), "pk", 1)
+    steps = {2: [("C1", "A"), ("C3", None), ("C4", "A")], 3: [("C3", None), ("C4", "B")], 5: [("C1", "B"), ("C4", "A")], 6: [("C4", "A")]}
+    staged = spark.createDataFrame([(*r, day(m)) for m, rows in steps.items() for r in rows], "id string, seg string, load_date date")
+    rows = lambda df: {tuple(r) for r in df.select("id", "seg", "valid_from", "valid_to", "is_current").collect()}
+    apply = lambda v, s: apply_batches(v, s, "pk", "id", ["seg"])
+    result = apply(versions, staged)
+    assert rows(result) == {
+        ("C1", "A", day(1), eve(5), False), ("C1", "B", day(1), eve(2), False), ("C1", "B", day(5), None, True),
+        ("C2", "X", day(1), None, True), ("C3", None, day(2), None, True),
+        ("C4", "A", day(1), eve(3), False), ("C4", "B", day(3), eve(5), False), ("C4", "A", day(5), None, True)}
+    # One load date at a time gives the same, and going back restores what was there before.
+    one_by_one = versions
+    for month in steps:
+        before = one_by_one
+        one_by_one = apply(before, staged.where(F.col("load_date") == F.lit(day(month))))
+        assert rows(versions_before(one_by_one, day(month), day(1))) == rows(before)
+        assert rows(versions_before(result, day(month), day(1))) == rows(before)
+    assert rows(one_by_one) == rows(result)
