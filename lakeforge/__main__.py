@@ -3,9 +3,11 @@
     python -m lakeforge star  <folder>   # ingest, apply pending load dates, publish the star schema
     python -m lakeforge mart  <folder>   # ingest, apply pending load dates, rebuild mart_sales
     python -m lakeforge ingest <folder>  # ingest only
+    python -m lakeforge csv   <folder>   # load the star schema from CSV files and list the refused ones
 
-``folder`` holds ``retail_extract.parquet``. State goes to ``spark.checkpoint.dir``
-(pass ``--work`` to set it for a local run). One summary row per load date is printed.
+``folder`` holds ``retail_extract.parquet``, or for ``csv`` the files themselves in
+folders ``load_date=<day>``. State goes to ``spark.checkpoint.dir``
+(pass ``--work`` to set it for a local run). A summary by load date is printed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from lakeforge.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m lakeforge")
-    parser.add_argument("job", choices=["star", "mart", "ingest"])
+    parser.add_argument("job", choices=["star", "mart", "ingest", "csv"])
     parser.add_argument("folder")
     parser.add_argument("--work", help="shared work folder (spark.checkpoint.dir)")
     parser.add_argument("--master", default=None)
@@ -30,6 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "mart":
         from lakeforge.plans.mart import mart_warehouse_load
         summary = mart_warehouse_load(spark, args.folder)
+    elif args.job == "csv":
+        from lakeforge.plans.deliveries import csv_warehouse
+        from lakeforge.sources.delivered_csv import delivered_files
+        _, store = csv_warehouse(spark, delivered_files(spark, args.folder), args.folder)
+        summary = store.files().where("size(faults) > 0").selectExpr("file_name", "load_date", "faults[0] AS first_fault")
     else:
         from lakeforge.sources.extract import extract_store
         summary = extract_store(spark, args.folder).file_log()
