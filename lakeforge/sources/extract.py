@@ -216,7 +216,7 @@ def read_extract_csv(spark: SparkSession, path: str, encoding: str = "windows-12
     skipped, not used for names); text is decoded from ``encoding``; a doubled
     quote inside a quoted field is a literal quote; surrounding spaces are
     kept; an empty unquoted field is NULL while ``""`` stays an empty string;
-    and one malformed row fails the whole read. Files laid out as ``source_file=<name>/`` folders carry that
+    and a malformed value fails the read of its column. Files laid out as ``source_file=<name>/`` folders carry that
     name as a column. Spark 4 only decodes legacy single-byte charsets such as
     Windows-1252 with ``spark.sql.legacy.javaCharsets`` enabled.
     """
@@ -229,3 +229,12 @@ def read_extract_csv(spark: SparkSession, path: str, encoding: str = "windows-12
             .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def load_extract_csv(spark: SparkSession, path: str, target: str, encoding: str = "windows-1252") -> DataFrame:
+    """Read extract CSV files into a new Parquet table at ``target``; one malformed row fails the whole load.
+
+    All columns are parsed and written first, so the outcome doesn't depend on what is read of the table later.
+    """
+    read_extract_csv(spark, path, encoding).write.parquet(target)
+    return spark.read.parquet(target)
