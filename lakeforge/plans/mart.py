@@ -31,6 +31,22 @@ def mart_sales(spark: SparkSession, folder: str) -> DataFrame:
     return published(wh, "mart_sales").select(*MART_SALES_COLUMNS)
 
 
+def mart_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the mart for every choice of year, region, category and segment, subtotals included.
+
+    The rows are summed once by all four; the other fifteen groupings add up those sums.
+    """
+    dimensions = ["year", "region", "category", "segment"]
+    finest = (mart_sales(spark, folder).withColumn("year", F.year("order_date")).groupBy(*dimensions)
+              .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in ("sales", "quantity", "profit")]))
+    # Only the by_ columns tell a missing value from a dimension that wasn't chosen.
+    chosen = [(F.grouping(d) == 0).alias(f"by_{d}") for d in dimensions]
+    return (finest.cube(*dimensions)
+            .agg(*chosen, *[F.sum(c).alias(c) for c in ("lines", "sales", "quantity", "profit")])
+            .select(*[f"by_{d}" for d in dimensions], *dimensions, "lines", F.col("sales").cast("decimal(22,3)").alias("sales"),
+                    "quantity", F.col("profit").cast("decimal(22,2)").alias("profit")))
+
+
 def mart_load_summary(wh: Warehouse, store: ExtractStore) -> DataFrame:
     spark = wh.spark
     dates = wh.committed_dates()

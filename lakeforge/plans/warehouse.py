@@ -85,7 +85,7 @@ def _prefixed(df: DataFrame, cols, prefix: str, keep=()) -> DataFrame:
     return df.select(*keep, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
 
 
-def _complete(cols) -> Column:
+def is_complete(cols) -> Column:
     """Whether no column is NULL; only then can a row equal a stored one."""
     out = F.lit(True)
     for c in cols:
@@ -109,7 +109,7 @@ def staged_products(lines: DataFrame) -> DataFrame:
 
 def new_locations(lines: DataFrame) -> DataFrame:
     """Distinct address tuples with the load date that brings them; one with a NULL comes anew with every load."""
-    again = F.when(~_complete(LOCATION_COLS), F.col("load_date"))
+    again = F.when(~is_complete(LOCATION_COLS), F.col("load_date"))
     return lines.groupBy(*LOCATION_COLS, again.alias("_again")).agg(F.min("load_date").alias("load_date")).drop("_again")
 
 
@@ -130,9 +130,12 @@ def bind_current(lines: DataFrame, customers: DataFrame, products: DataFrame, lo
 
 
 class Warehouse:
-    """Versioned dimensions and order lines of one load kind over one extract source."""
+    """Versioned dimensions and order lines of one load kind over one extract source.
 
-    def __init__(self, spark: SparkSession, root: str, kind: str):
+    A warehouse with a ``base`` is a branch: it begins with what the base held and writes only to its own folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, base: Warehouse | None = None):
         if kind not in ("star", "mart"):
             raise ValueError(kind)
         self.spark = spark
@@ -143,7 +146,9 @@ class Warehouse:
         self.publications = Journal(spark, f"{root}/_published")
         # The applied files by load date, the first load date with a line, the number of the last run, and the
         # parts that count: pairs of a run and the load date before which its rows do.
-        self.applied = self.journal.read() or {"files": {}, "first": None, "run": 0, "parts": []}
+        self.applied = self.journal.read() or {"files": {}, "first": None, "run": 0, "parts": [], "base": None}
+        if base and not self.applied["run"]:
+            self.applied = {**base.applied, "base": [base.root, base.applied["run"]]}
 
     # ---- committed state -------------------------------------------------
     def committed_dates(self) -> list[dt.date]:
@@ -154,7 +159,8 @@ class Warehouse:
         return dt.date.fromisoformat(self.applied["first"]) if self.applied["first"] else None
 
     def _path(self, table: str, run: int) -> str:
-        return f"{self.root}/{table}/run={run}"
+        root, last = self.applied["base"] or [self.root, 0]
+        return f"{root if run <= last else self.root}/{table}/run-{run}"
 
     def _rows(self, table: str, parts: list) -> DataFrame:
         schema = SCHEMAS["locations" if table == "locations" else f"{self.kind}_orders"]
@@ -164,7 +170,7 @@ class Warehouse:
         for run, before in parts:
             counts = counts | ((F.col("run") == run) & (F.col("load_date") < before if before else F.lit(True)))
         return (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.IntegerType())]))
-                .option("basePath", f"{self.root}/{table}").parquet(*[self._path(table, run) for run, _ in parts])
+                .parquet(*[self._path(table, run) for run, _ in parts])
                 .where(counts).drop("run"))
 
     def customers(self) -> DataFrame:
@@ -203,7 +209,7 @@ class Warehouse:
             if parts:
                 s = _prefixed(self._rows("locations", parts), LOCATION_COLS, "_l_")
                 tuples = tuples.join(s, _plain_equal(tuples, s, LOCATION_COLS, "_l_"), "left_anti")
-            add_surrogate_key(tuples, "location_pk", run).write.mode("overwrite").parquet(self._path("locations", run))
+            add_surrogate_key(tuples, "location_pk", run).withColumn("run", F.lit(run)).write.mode("overwrite").parquet(self._path("locations", run))
 
         # The three dimension writes are independent Spark jobs; submit them together.
         with ThreadPoolExecutor(max_workers=3) as pool:
@@ -220,7 +226,7 @@ class Warehouse:
         else:
             rows = self._mart_rows(lines, customers, products, locations, parts)
         # Sorted files let later runs skip other months by the statistics of their pages.
-        rows.sortWithinPartitions("order_date").write.mode("overwrite").parquet(self._path("orders", run))
+        rows.withColumn("run", F.lit(run)).sortWithinPartitions("order_date").write.mode("overwrite").parquet(self._path("orders", run))
 
     def _star_rows(self, lines: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame,
                    first: dt.date, since: dt.date, parts: list) -> DataFrame:
@@ -233,17 +239,17 @@ class Warehouse:
             exact = (batch.join(c, _plain_equal(batch, c, ["customer_id", *CUSTOMER_ATTRS], "_c_"), "left")
                      .join(p, _plain_equal(batch, p, ["product_id", *PRODUCT_ATTRS], "_p_"), "left"))
             bound = bound.unionByName(bind_locations(exact, locations, "left").select(*LINE_KEY, "load_date").distinct())
-        keyed = bound.where(_complete(LINE_KEY)).groupBy(*LINE_KEY).agg(F.min("load_date").alias("load_date"))
+        keyed = bound.where(is_complete(LINE_KEY)).groupBy(*LINE_KEY).agg(F.min("load_date").alias("load_date"))
         if parts:
             keyed = keyed.join(self.stored_lines(parts, order_months(lines)), LINE_KEY, "left_anti")
-        return keyed.unionByName(bound.where(~_complete(LINE_KEY)))
+        return keyed.unionByName(bound.where(~is_complete(LINE_KEY)))
 
     def stored_lines(self, parts: list, months: list[dt.date]) -> DataFrame:
         """The complete stored order lines of some order months."""
         wanted = F.lit(False)
         for month in months:
             wanted = wanted | F.col("order_date").between(F.lit(month), F.lit(month.replace(day=monthrange(month.year, month.month)[1])))
-        return self._rows("orders", parts).where(wanted & _complete(LINE_KEY)).select(*LINE_KEY)
+        return self._rows("orders", parts).where(wanted & is_complete(LINE_KEY)).select(*LINE_KEY)
 
     def _mart_rows(self, lines: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame, parts: list) -> DataFrame:
         if parts:
@@ -273,7 +279,7 @@ class Warehouse:
         if first is not None:
             self._apply(lines, dt.date.fromisoformat(first), start, run, parts)
             parts.append([run, None])
-        self.applied = {"files": files, "first": first, "run": run, "parts": parts}
+        self.applied = {**self.applied, "files": files, "first": first, "run": run, "parts": parts}
         self.journal.write(self.applied)
         return [dt.date.fromisoformat(d) for d in due]
 

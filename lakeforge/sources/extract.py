@@ -143,6 +143,12 @@ class ExtractStore:
             out.setdefault(r["load_date"], []).append(name)
         return {d: sorted(names) for d, names in out.items()}
 
+    def without(self, load_date: dt.date) -> ExtractStore:
+        """The same store as if the files of one load date had never arrived."""
+        rest = ExtractStore(self.spark, self.root)
+        rest._records = {name: r for name, r in self.records().items() if r["load_date"] != load_date.isoformat()}
+        return rest
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         files = self.committed_files()
         if not files:

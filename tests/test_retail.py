@@ -1,7 +1,7 @@
 import pytest
 from compare import assert_same, duckdb_rows
 
-from lakeforge.plans import retail
+from lakeforge.plans import history, retail
 from lakeforge.sources import extract
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
     (retail.customer_attribute_conflicts, retail.CUSTOMER_ATTRIBUTE_CONFLICTS_SQL),
     (retail.order_totals, retail.ORDER_TOTALS_SQL),
     (retail.ship_delay_by_mode, retail.SHIP_DELAY_BY_MODE_SQL),
+    (history.monthly_sales_by_load, history.MONTHLY_SALES_BY_LOAD_SQL),
+    (history.customer_cohort_retention, history.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

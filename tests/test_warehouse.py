@@ -1,6 +1,7 @@
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
 import warehouse_reference as ref
@@ -129,6 +130,22 @@ def test_mart_orders_and_sales(spark, case):
     assert sum(r.orders_added for r in summary) == len(got)
 
 
+def test_mart_cube_adds_up_the_mart(spark, case):
+    folder, _ = case
+    rows = [(r.order_date.year, r.region, r.category, r.segment, r) for r in mart.mart_sales(spark, folder).collect()]
+    got = mart.mart_sales_cube(spark, folder).collect()
+    expected = {}
+    for chosen in product([True, False], repeat=4):
+        for *values, r in rows:
+            total = expected.setdefault((*chosen, *[v if c else None for v, c in zip(values, chosen)]), [0, [], [], []])
+            total[0] += 1
+            for into, value in zip(total[1:], (r.sales, r.quantity, r.profit)):
+                into += [value] * (value is not None)
+    add = lambda values: sum(values) if values else None
+    assert {tuple(r)[:8]: tuple(r)[8:] for r in got} == {k: (n, *map(add, sums)) for k, (n, *sums) in expected.items()}
+    assert len(got) == len(expected)
+
+
 def test_star_load_resumes_after_a_stop(spark, small, tmp_path):
     from pyspark.sql import functions as F
 
