@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import log
 from pathlib import Path
@@ -37,7 +37,7 @@ def piece_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
-def _packed(ids: tuple[int, ...]) -> bytes:
+def _packed(ids: Sequence[int]) -> bytes:
     """Little-endian 32-bit ids."""
     return pack(f"<{len(ids)}i", *ids)
 
@@ -71,27 +71,30 @@ class Lattice:
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.older = self.known
 
-    def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of ``word`` with their scores, best first."""
+    def _spelled(self, character: str) -> tuple[tuple[int, ...], float]:
+        """The bytes of a character that no piece has, or unknown, with their score."""
+        return tuple(self.raw.get(b, self.unknown) for b in character.encode("utf-8", "replace")), self.worst
+
+    def _matches(self, word: str) -> Iterator[tuple[int, int, float, int | tuple[int, ...]]]:
+        """Every piece that matches a part of ``word``: start, end, score and id, by start."""
         size, starts = len(word), self.starts
-        ahead, edges = [0.0] + [float("-inf")] * size, [[] for _ in range(size + 1)]
         for start in range(size):
-            reach = ahead[start]
             if not starts.get(word[start]):
-                # A character without a piece is spelled in bytes, or unknown.
-                spelled = tuple(self.raw.get(b, self.unknown) for b in word[start].encode("utf-8", "replace"))
-                edges[start + 1].append((reach + self.worst, start, self.worst, spelled))
-                ahead[start + 1] = max(ahead[start + 1], reach + self.worst)
+                yield start, start + 1, self.worst, self._spelled(word[start])[0]
             for end in range(start + 1, size + 1):
                 found = starts.get(word[start:end])
                 if found is None:
                     break
                 if found:
-                    piece, gain = found
-                    edges[end].append((reach + gain, start, gain, piece))
-                    if reach + gain > ahead[end]:
-                        ahead[end] = reach + gain
-        heap, out, number = [(-ahead[-1], 0, len(word), 0.0, None)], [], 0
+                    yield start, end, found[1], found[0]
+
+    def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` best segmentations of ``word`` with their scores, best first."""
+        ahead, edges = [0.0] + [float("-inf")] * len(word), [[] for _ in range(len(word) + 1)]
+        for start, end, gain, piece in self._matches(word):
+            edges[end].append((ahead[start] + gain, start, gain, piece))
+            ahead[end] = max(ahead[end], ahead[start] + gain)
+        heap, out, number, met = [(-ahead[-1], 0, len(word), 0.0, None)], [], 0, [0] * (len(word) + 1)
         while heap and len(out) < n:
             total, _, at, behind, tail = heapq.heappop(heap)
             if not at:
@@ -101,17 +104,51 @@ class Lattice:
                     tail = tail[1]
                 out.append((-total, tuple(ids)))
                 continue
+            # Only the n best ways to go on from a position can be part of the n best segmentations.
+            met[at] += 1
+            if met[at] > n:
+                continue
             for reach, start, gain, piece in edges[at]:
                 number += 1
                 heapq.heappush(heap, (-(reach + behind), number, start, behind + gain, (piece, tail)))
         return out
 
     def _word(self, word: str) -> tuple[bytes, float, float]:
-        """Ids of the best segmentation as bytes, its score, and what the second best loses."""
+        """Ids of the best segmentation as bytes, its score, and what the second best loses.
+
+        The search would go back along the best pieces first. The second best leaves that
+        way once, where it loses least, so neither needs the queue.
+        """
         entry = self.older.get(word)
         if not entry:
-            found = self.best(word, 2)
-            entry = _packed(found[0][1]), found[0][0], found[0][0] - found[1][0] if len(found) > 1 else float("inf")
+            least = float("-inf")
+            ahead, second, back = [0.0] + [least] * len(word), [least] * (len(word) + 1), [(0, 0)] * (len(word) + 1)
+            get, size = self.starts.get, len(word)
+            for start in range(size):
+                reach, end, found = ahead[start], start + 1, get(word[start])
+                if not found:
+                    found = self._spelled(word[start])
+                while found is not None:
+                    if found:
+                        score = reach + found[1]
+                        if score > ahead[end]:
+                            second[end], ahead[end], back[end] = ahead[end], score, (start, found[0])
+                        elif score > second[end]:
+                            second[end] = score
+                    end += 1
+                    if end > size:
+                        break
+                    found = get(word[start:end])
+            at, ids, loss = size, [], float("inf")
+            while at:
+                if ahead[at] - second[at] < loss:
+                    loss = ahead[at] - second[at]
+                at, piece = back[at]
+                if isinstance(piece, tuple):
+                    ids.extend(piece[::-1])
+                else:
+                    ids.append(piece)
+            entry = _packed(ids[::-1]), ahead[-1], loss
         self.known[word] = entry
         return entry
 
@@ -129,8 +166,8 @@ class Lattice:
         ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for i in easy:
             options = self.best(words[i], n)
-            ways = heapq.nsmallest(n, ((lost + options[0][0] - s, {**changed, i: _packed(p)} if k else changed)
-                                       for lost, changed in ways for k, (s, p) in enumerate(options)), key=lambda x: x[0])
+            ways = heapq.nsmallest(n, ((lost + options[0][0] - s, {**changed, i: _packed(p)})
+                                       for lost, changed in ways for s, p in options), key=lambda x: x[0])
         out = []
         for lost, changed in ways:
             for i, other in changed.items():
