@@ -18,8 +18,12 @@ from lakeforge.session import checkpoint_root
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-# A whole run of value characters with a digit anywhere in it, as long as the shortest value that can be live.
-BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{8,}+"
+# Where a live value can stand by itself: whole runs of value characters that hold a digit and are as long as the
+# shortest live value. What stands beside a value may be a value character too, as in AUTH=<value>, /<value>/ or
+# id.<value>, so the runs between fewer and fewer of these characters count as well.
+BARE = tuple(rf"(?<![A-Za-z0-9{other}])(?=[A-Za-z{other}]*+[0-9])[A-Za-z0-9{other}]{{8,}}+" for other in ("+/_.=-", "+_.-", "_-", ""))
+# Finds that are put in place at once; appending to one long list would copy it for every find.
+BLOCK_FINDS = 256
 
 KINDS = ("assign", "access", "hex", "reused")
 FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -28,17 +32,16 @@ FOUND = "array<struct<start:int,kind:int,end:int,value:string>>"
 def _found(text: Column, pattern: str, kind: int, value=lambda m: m, keep=None) -> Column:
     """Matches of ``pattern`` with code point offsets, from the matches and the text between them."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(matches.alias("m"), F.split(text, pattern, -1).alias("gap"))
-    walk = F.aggregate(
-        F.filter(pairs, lambda p: p["m"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("out")),
-        lambda a, p: F.struct(
-            (a["at"] + F.char_length(p["gap"]) + F.char_length(p["m"])).alias("at"),
-            F.concat(a["out"], F.array(F.struct(
-                (a["at"] + F.char_length(p["gap"])).alias("start"), F.lit(kind).alias("kind"),
-                (a["at"] + F.char_length(p["gap"]) + F.char_length(p["m"])).alias("end"),
-                value(p["m"]).alias("value")))).alias("out")),
-        lambda a: a["out"])
+    pairs = F.filter(F.arrays_zip(matches.alias("m"), F.split(text, pattern, -1).alias("gap")), lambda p: p["m"].isNotNull())
+    start = lambda a, p: a["at"] + F.char_length(p["gap"])
+    end = lambda a, p: start(a, p) + F.char_length(p["m"])
+    step = lambda a, p: F.struct(end(a, p).alias("at"), F.concat(a["out"], F.array(F.struct(
+        start(a, p).alias("start"), F.lit(kind).alias("kind"), end(a, p).alias("end"), value(p["m"]).alias("value")))).alias("out"))
+    after = lambda at: F.struct(at.alias("at"), F.array().cast(FOUND).alias("out"))
+    blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK_FINDS)), lambda i: F.slice(pairs, i, BLOCK_FINDS))
+    placed = F.aggregate(blocks, F.array(after(F.lit(0))), lambda done, block: F.concat(
+        done, F.array(F.aggregate(block, after(F.element_at(done, -1)["at"]), step))))
+    walk = F.flatten(placed["out"])
     found = F.when(text.rlike(pattern), walk).otherwise(F.array().cast(FOUND))
     return F.filter(found, keep) if keep else found
 
@@ -70,7 +73,7 @@ def scan(df: DataFrame, text: str = "text", repository: str = "doc_id", owner: s
         _found(body, ASSIGN, 0, lambda m: F.regexp_extract(m, ASSIGN, 2), lambda x: F.char_length(x["value"]) >= 6),
         _found(body, ACCESS, 1), _found(body, HEX, 2))
     looked = (df.withColumn("_base", F.sort_array(base))
-              .withColumn("_bare", _found(body, BARE, 3))
+              .withColumn("_bare", F.concat(*[_found(body, run, 3) for run in BARE]))
               # The scan runs once; what follows reads its stored result.
               .checkpoint().withColumn("_row", F.monotonically_increasing_id()))
 
@@ -87,11 +90,14 @@ def scan(df: DataFrame, text: str = "text", repository: str = "doc_id", owner: s
     judged = (each.join(held, "_hash")
               .withColumn("_live", random & (F.col("_owners") < example_owners))
               .where((F.col("_x.kind") < 3) | F.col("_live"))
-              .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_x.*", "_live"))).alias("_all")))
+              .groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_x.*", "_live"))).alias("_all")))
 
     out = looked.join(judged, "_row", "left").withColumn("_all", F.coalesce("_all", F.array()))
-    inside = lambda x: F.exists("_base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
-    out = out.withColumn("_all", F.filter("_all", lambda x: (x["kind"] < 3) | ~inside(x)))
+    # Of runs within each other the longest is reported.
+    covers = lambda b, x: (b["start"] <= x["start"]) & (x["end"] <= b["end"])
+    inside = lambda x: F.exists("_base", lambda b: covers(b, x)) | F.exists("_reused", lambda b: covers(b, x) & (b != x))
+    out = (out.withColumn("_reused", F.filter("_all", lambda x: x["kind"] == 3))
+           .withColumn("_all", F.filter("_all", lambda x: (x["kind"] < 3) | ~inside(x))))
     count = lambda kind: F.size(F.filter("_base", lambda x: x["kind"] == kind)).cast("long")
     return out.select(*df.columns, F.struct(
         count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
@@ -101,6 +107,6 @@ def scan(df: DataFrame, text: str = "text", repository: str = "doc_id", owner: s
 
 
 def hide(scanned: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replace every live value of a scanned row in its text by ``mask``."""
-    return scanned.withColumn(text, F.aggregate(
-        F.col("_secrets.live"), F.col(text), lambda t, v: F.replace(t, v, F.lit(mask))))
+    """Replace every live value of a scanned row in its text by ``mask``, longer ones first, so that none leaves a part behind."""
+    longest = F.array_sort("_secrets.live", lambda a, b: F.char_length(b) - F.char_length(a))
+    return scanned.withColumn(text, F.aggregate(longest, F.col(text), lambda t, v: F.replace(t, v, F.lit(mask))))
