@@ -254,6 +254,33 @@ def test_hand_case_star(spark, hand_folder):
     assert (every.count(), int(every.agg({"sales": "sum"}).first()[0])) == (6, 240)
 
 
+def test_hand_case_reports(spark, hand_folder, tmp_path):
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert rows(star.segment_migrations(spark, hand_folder)) == [(second, "Consumer", "Home Office", 1)]
+    january = dt.date(2024, 1, 31)
+    assert rows(star.customer_as_of(spark, hand_folder, january)) == [
+        (january, "C1", "Name C1", "Consumer", first), (january, "C2", "Name C2", "Corporate", first)]
+    assert [r[1:4:2] for r in rows(star.customer_as_of(spark, hand_folder, second))] == [
+        ("C1", "Home Office"), ("C2", "Corporate"), ("C3", "Consumer")]
+    assert rows(star.product_version_history(spark, hand_folder)) == [("P2", 2, 1, first, "Lamp")]
+    assert [tuple(map(float, r[3:])) for r in rows(star.sales_by_quarter_region(spark, hand_folder))] == [(2, 70, 2, 2), (2, 130, 2, 2)]
+    assert rows(star.duplicate_current_versions(spark, hand_folder)) == []
+    # After the first batch alone, the product still has both of its names.
+    raw = spark.read.parquet(f"{hand_folder}/retail_extract.parquet")
+    raw.where(raw.load_date == "2024-01-01").write.parquet(str(tmp_path / "retail_extract.parquet"))
+    assert rows(star.duplicate_current_versions(spark, str(tmp_path))) == [("product", "P2", 2)]
+
+
+def test_a_load_reads_only_stored_lines_of_its_order_months(spark, hand_folder):
+    wh, _ = star.star_warehouse(spark, hand_folder)
+    stored = wh.stored_lines(wh.applied["parts"], [dt.date(2023, 2, 1), dt.date(2023, 5, 1)])
+    assert {r.order_date.month for r in stored.collect()} == {2, 5}
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(order_date,2023-02-01)" in pushed
+
+
 def test_hand_case_mart(spark, hand_folder):
     summary = {r.load_date: r for r in mart.mart_warehouse_load(spark, hand_folder).collect()}
     first, second = summary[dt.date(2024, 1, 1)], summary[dt.date(2024, 2, 1)]
