@@ -30,6 +30,10 @@ SPACE = "▁"
 REMEMBERED_WORDS = 200_000
 # Texts whose results a worker holds at once.
 BATCH_TEXTS = 500
+# New words of up to so many characters are searched side by side, so many at once.
+SIDE_BY_SIDE, SHORT_WORD = 20_000, 48
+# Above every code point; keys a step from a node of the tree of pieces by a character.
+CODES = 0x110000
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -60,6 +64,11 @@ class Lattice:
         self.pieces = {sp.id_to_piece(i): (i, scores[i]) for i in own}
         # What a piece can start with; a piece among them comes with its id and score.
         self.starts = {p[:i]: () for p in self.pieces for i in range(1, len(p))} | self.pieces
+        nodes = {"": 0} | {p: i for i, p in enumerate(self.starts, 1)}
+        steps = sorted((nodes[p[:-1]] * CODES + ord(p[-1]), i) for p, i in nodes.items() if p)
+        self.steps, self.reached = (np.array(c, np.int64) for c in zip(*steps, strict=True))
+        ends = [(-1, float("-inf")), *[found or (-1, float("-inf")) for found in self.starts.values()]]
+        self.node_piece, self.node_score = np.array([e[0] for e in ends], np.int32), np.array([e[1] for e in ends])
         self.raw = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.unknown, self.worst = sp.unk_id(), min(scores.values()) - 10
         self.texts = [b"" if sp.is_control(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
@@ -152,17 +161,75 @@ class Lattice:
         self.known[word] = entry
         return entry
 
-    def segment(self, text: str | None, n: int) -> list[tuple[float, bytes]]:
-        """The ``n`` best segmentations of a whole text: score and little-endian 32-bit ids."""
-        if not text:
-            return [(0.0, b"")]
+    def _learn(self, words: list[str]) -> None:
+        """Remember what ``_word`` finds for each of the short ``words``, from one pass over all of them."""
+        words.sort(key=len, reverse=True)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width, every = int(sizes[0]), np.arange(len(words))
+        codes = np.array(words, f"<U{width}").view("<u4").reshape(len(words), width).astype(np.int64)
+        ahead, second = (np.full((width + 1, len(words)), -np.inf) for _ in range(2))
+        ahead[0] = 0
+        back, by = (np.zeros((width + 1, len(words)), np.int32) for _ in range(2))
+        spelled = np.zeros(len(words), bool)
+        for start in range(width):
+            rows = every[:np.searchsorted(-sizes, -start)]
+            node = np.zeros(len(rows), np.int64)
+            for end in range(start + 1, width + 1):
+                longer = sizes[rows] >= end
+                rows, key = rows[longer], node[longer] * CODES + codes[rows[longer], end - 1]
+                at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+                found = self.steps[at] == key
+                node = np.where(found, self.reached[at], 0)
+                if end == start + 1:
+                    spelled[rows[self.node_piece[node] < 0]] = True
+                rows, node = rows[found], node[found]
+                if not len(rows):
+                    break
+                score, best = ahead[start, rows] + self.node_score[node], ahead[end, rows]
+                better = score > best
+                second[end, rows] = np.maximum(second[end, rows], np.minimum(score, best))
+                ahead[end, rows] = np.maximum(score, best)
+                back[end, rows[better]], by[end, rows[better]] = start, self.node_piece[node[better]]
+        at, loss, pieces = sizes.copy(), np.full(len(words), np.inf), []
+        while at.any():
+            with np.errstate(invalid="ignore"):
+                loss = np.where(at > 0, np.fmin(loss, ahead[at, every] - second[at, every]), loss)
+            pieces.append(np.where(at > 0, by[at, every], -1))
+            at = back[at, every]
+        grid = np.array(pieces[::-1], "<i4").T
+        ids, ends = grid[grid >= 0].tobytes(), np.append(0, np.cumsum((grid >= 0).sum(axis=1)) * 4).tolist()
+        for word, a, b, score, lost, odd in zip(words, ends[:-1], ends[1:], ahead[sizes, every].tolist(),
+                                                loss.tolist(), spelled.tolist(), strict=True):
+            # Characters that no piece has are spelled in bytes, which only the search of a single word does.
+            if not odd:
+                self.known[word] = ids[a:b], score, lost
+
+    def segment_all(self, texts: Sequence[str | None], n: int) -> Iterator[list[tuple[float, bytes]]]:
+        """The ``n`` best segmentations of each whole text, best first: score and little-endian 32-bit ids."""
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {}
-        words, known = self.words.findall(SPACE + text.replace(" ", SPACE)), self.known
-        entries = [known.get(w) or self._word(w) for w in words]
-        ids, score = [e[0] for e in entries], sum(e[1] for e in entries)
+        split = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = [w for w in set().union(*split) if w not in self.known]
+        short = [w for w in new if len(w) <= SHORT_WORD and w not in self.older]
+        for at in range(0, len(short), SIDE_BY_SIDE):
+            self._learn(short[at:at + SIDE_BY_SIDE])
+        for word in new:
+            if word not in self.known:
+                self._word(word)
+        for words in split:
+            yield self._segment(words, n)
+
+    def segment(self, text: str | None, n: int) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of one text."""
+        return next(self.segment_all([text], n))
+
+    def _segment(self, words: list[str], n: int) -> list[tuple[float, bytes]]:
+        if not words:
+            return [(0.0, b"")]
+        ids, scores, losses = map(list, zip(*map(self.known.__getitem__, words), strict=True))
+        score = sum(scores)
         # A segmentation among the n best differs from the best one only in the n - 1 words that lose least.
-        easy = heapq.nsmallest(n - 1, range(len(words)), key=lambda i: entries[i][2])
+        easy = [i for _, i in heapq.nsmallest(n - 1, zip(losses, range(len(words)), strict=True))]
         ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for i in easy:
             options = self.best(words[i], n)
@@ -170,11 +237,12 @@ class Lattice:
                                        for lost, changed in ways for s, p in options), key=lambda x: x[0])
         out = []
         for lost, changed in ways:
+            usual = {i: ids[i] for i in changed}
             for i, other in changed.items():
                 ids[i] = other
             out.append((score - lost, b"".join(ids)))
-            for i in changed:
-                ids[i] = entries[i][0]
+            for i, own in usual.items():
+                ids[i] = own
         return out
 
     def text(self, ids: bytes | None) -> str:
@@ -201,7 +269,8 @@ def encode_nbest(df: DataFrame, text: str = "text", n: int = 3, model: str | Non
         known = lattice(shared.value)
         for texts in parts:
             for at in range(0, len(texts), BATCH_TEXTS):
-                yield pd.Series([[{"score": s, "ids": i} for s, i in known.segment(x, n)] for x in texts[at:at + BATCH_TEXTS]])
+                yield pd.Series([[{"score": s, "ids": i} for s, i in found]
+                                 for found in known.segment_all(texts[at:at + BATCH_TEXTS].tolist(), n)])
 
     return df.withColumn(name, encode(F.col(text)))
 

@@ -14,6 +14,9 @@ from tokenizers import Tokenizer
 # A private-use character that stands between words encoded in one call.
 MARK = "\ue000"
 
+# A letter and the sentence sign after it. The capital I with a dot turns into a letter and a mark, which joins signs.
+SIGNS = r"([^\PL\x{130}])([.,:;!?*#%&])"
+
 # Words remembered at once, which bounds a worker's memory; beyond that those met only once are forgotten.
 REMEMBERED_WORDS = 600_000
 # New words encoded in one call; the library's own notes on each token take far more memory than the ids.
@@ -49,6 +52,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         a, b = self._ids("Ab's"), self._ids("b2.")
         self.by_word = self._ids("Ab's b2.") == self._ids("Ab's\n \nb2.") == a + b and not self._ids(" \n")
+        # Sentence signs that never join the letters before them make words of their own, and so may capitals.
+        self.apart = self._ids("Ab,") == self._ids("Ab ,") and self._ids("é.,:Ab") == self._ids("é .,:Ab")
+        self.folds = self._ids("AB'S Ab") == self._ids("ab's ab")
         self.mark = np.asarray(self._ids(MARK), np.int32)
         self.known: dict[str, int] = {}
         self.flat, self.ends, self.met = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int32)
@@ -80,7 +86,7 @@ class TextEncoder:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word; words not seen before are encoded first."""
         known = self.known
-        new = [w for w in words if w not in known]
+        new = list(dict.fromkeys(w for w in words if w not in known))
         for part in (new[i:i + CALL_WORDS] for i in range(0, len(new), CALL_WORDS)):
             flat, ends = self._encode_words(part)
             known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
@@ -97,9 +103,14 @@ class TextEncoder:
             return _joined([np.asarray(self._ids(x), np.int32) for x in texts.to_pylist()])
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
+        if self.apart:
+            texts = pc.replace_substring_regex(texts, SIGNS, r"\1 \2")
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        at = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        distinct = words.dictionary.to_pylist()
+        if self.folds:
+            distinct = [w.lower() if w.isascii() else w for w in distinct]
+        at = self._numbers(distinct)[words.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
         upto = np.append(0, np.cumsum(sizes))
         bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
