@@ -4,7 +4,8 @@ Vectors of each length have rotations of their own, learned on a bounded
 sample, which turn them into binary codes. Codes are cut into substrings, each
 the key of one table, and several rotations give independent tables. Vectors of
 equal length that share a substring are compared by their original components,
-so no link is false and only a missed table loses one.
+so no link is false and only a missed table loses one. Equal vectors are one
+class with a count from the start, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.links import Forest, components, in_blocks
+from lakeforge.llm.links import components, in_blocks
 from lakeforge.session import checkpoint_root
 
 # Bits of a code from one rotation.
@@ -70,7 +71,7 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     spark = df.sparkSession
     checkpoint_root(spark)
     rows = df.select(F.col(vec_id).cast("long").alias("_id"), F.col(label).alias("_label"),
-                     F.col(vector).cast("array<double>").alias("_v")).withColumn("_row", F.monotonically_increasing_id())
+                     F.col(vector).cast("array<double>").alias("_v"))
     bad = F.exists("_v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     # Dividing by the largest component first keeps very large and very small vectors in range.
     top = F.array_max(F.transform("_v", F.abs))
@@ -78,9 +79,13 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
     length = F.sqrt(F.aggregate("_scaled", F.lit(0.0), lambda a, x: a + x * x))
     usable = (rows.where(F.col("_label").isNotNull() & F.col("_id").isNotNull() & ~F.coalesce(bad, F.lit(True)))
               .withColumn("_top", top).where("_top > 0").withColumn("_scaled", scaled).withColumn("_length", length)
-              .select("_row", "_id", "_label", F.transform("_scaled", lambda x: x / F.col("_length")).alias("_vec"))
+              .select("_id", "_label", F.transform("_scaled", lambda x: x / F.col("_length")).alias("_vec"))
+              .withColumn("_same", F.struct(*[F.xxhash64(F.lit(seed), "_label", "_vec").alias(f"h{seed}") for seed in (1, 2)]))
               .checkpoint())
-    model = spark.sparkContext.broadcast(fit(usable, sample, rotations))
+    classes = (usable.groupBy("_same").agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("_copies"),
+                                           F.any_value("_label").alias("_label"), F.any_value("_vec").alias("_vec"))
+               .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    model = spark.sparkContext.broadcast(fit(classes, sample, rotations))
     tables = -(-rotations * BITS // table_bits)
 
     def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -100,33 +105,46 @@ def linked_vectors(df: DataFrame, vec_id: str = "vec_id", vector: str = "embeddi
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "_keys"])
 
     kind = usable.schema["_label"].dataType.simpleString()
-    coded = usable.mapInArrow(
-        code, f"_row long, _id long, _label {kind}, _vec array<double>, _keys array<long>").checkpoint()
+    coded = classes.select("_row", "_id", "_label", "_vec", "_copies").mapInArrow(
+        code, f"_row long, _id long, _label {kind}, _vec array<double>, _copies long, _keys array<long>").checkpoint()
     entries = coded.select("_row", "_label", F.size("_vec").alias("_width"), F.posexplode("_keys").alias("_table", "_key"))
 
     def rerank(group: pa.Table) -> pa.Table:
         """Links of each vector that no earlier table has shown, and enough of them to connect the group."""
         x, first = matrix(group["_vec"]), group["_first"].to_numpy()
         table, within = group["_table"][0].as_py(), group["_lo"][0] == group["_hi"][0]
-        keys, ids = matrix(group["_keys"])[:, :table], group["_id"].to_numpy()
-        count, forest, out = np.zeros(len(x), np.int64), Forest(len(x)), []
-        for i in range(len(x)) if within else np.flatnonzero(first).tolist():
-            near = np.flatnonzero((x @ x[i] >= cosine) & (np.arange(len(x)) > i if within else ~first))
-            near = near[~(keys[near] == keys[i]).any(axis=1)]
-            count[i] += len(near)
-            count[near] += 1
-            out += [(ids[i], ids[j], 0) for j in near.tolist() if forest.join(i, j)]
+        keys, ids, copies = (matrix(group["_keys"])[:, :table], group["_id"].to_numpy(), group["_copies"].to_numpy())
+        left, right = (np.arange(len(x)),) * 2 if within else (np.flatnonzero(first), np.flatnonzero(~first))
+        near = x[left] @ x[right].T >= cosine
+        if within:
+            near = np.triu(near, 1)
+        for key in keys.T:
+            near &= key[left][:, None] != key[right]
+        count, part, out = np.zeros(len(x), np.int64), np.arange(len(x)), []
+        count[left] += near @ copies[right]
+        count[right] += copies[left] @ near
+        for i, row in zip(left[near.any(axis=1)].tolist(), near[near.any(axis=1)], strict=True):
+            others = right[row]
+            parts, at = np.unique(part[others], return_index=True)
+            out += [(ids[i], ids[j], 0) for p, j in zip(parts.tolist(), others[at].tolist(), strict=True) if p != part[i]]
+            part[np.isin(part, parts)] = part[i]
         rows = group["_row"].to_numpy()
         out += [(rows[i], None, count[i]) for i in np.flatnonzero(count).tolist()]
         a, b, n = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "n": pa.array(n, pa.int64())})
 
     dealt = in_blocks(entries, ["_label", "_width", "_table", "_key"], "_row")
-    found = (dealt.join(coded.select("_row", "_id", "_vec", "_keys"), "_row")
+    found = (dealt.join(coded.select("_row", "_id", "_vec", "_copies", "_keys"), "_row")
              .groupBy("_label", "_width", "_table", "_key", "_lo", "_hi").applyInArrow(rerank, "a long, b long, n long").checkpoint())
     degree = found.where("b IS NULL").groupBy(F.col("a").alias("_row")).agg(F.sum("n").alias("n_links"))
-    per_id = degree.join(coded.select("_row", "_id"), "_row").groupBy("_id").agg(F.max("n_links").alias("n_links"))
-    joined = components(found.where("b IS NOT NULL"), "a", "b")
-    return (rows.select("_id").join(per_id, "_id", "left").join(joined, F.col("_id") == F.col("node"), "left")
+    members = usable.select("_id", "_same").join(classes.select("_same", "_row", "_copies", F.col("_id").alias("_node")), "_same")
+    # An id that stands for several vectors ties their classes together.
+    several = members.groupBy("_id").agg(F.min("_row").alias("_a"), F.max("_row").alias("_b")).where("_a < _b").select("_id")
+    ties = members.join(several, "_id", "left_semi").select(F.col("_id").alias("a"), F.col("_node").alias("b"))
+    joined = components(found.where("b IS NOT NULL").select("a", "b").unionByName(ties), "a", "b")
+    per_id = (members.join(degree, "_row", "left").join(joined, F.col("_node") == F.col("node"), "left").groupBy("_id")
+              .agg(F.max(F.coalesce("n_links", F.lit(0)) + F.col("_copies") - 1).alias("n_links"),
+                   F.min(F.coalesce("component", "_node")).alias("component")))
+    return (rows.select("_id").join(per_id, "_id", "left")
             .select(F.col("_id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "_id").alias("component_id")))

@@ -87,25 +87,26 @@ class Packer:
         """Fill windows, the longest tier first, until less than a window is left."""
         for tier, shorter in zip(self.tiers, [*self.tiers[1:], 0], strict=True):
             while self.pool.tokens >= tier and self.pool.longest(tier) > shorter:
-                pieces, gap = [self.pool.take(tier)], tier
-                gap -= len(pieces[0][2])
-                while gap:
-                    if (piece := self.pool.take(gap)) is None:
-                        doc, at, ids = self.pool.shortest()
-                        piece = doc, at, ids[:gap]
-                        self.pool.add((doc, at + gap, ids[gap:]))
-                    pieces.append(piece)
-                    gap -= len(piece[2])
-                yield tier, pieces
+                yield tier, self._fill(tier)
+
+    def _fill(self, gap: int) -> list[tuple]:
+        """Pieces of ``gap`` tokens together: the longest that fit, then one that is cut."""
+        pieces = []
+        while gap:
+            if (piece := self.pool.take(gap)) is None:
+                doc, at, ids = self.pool.shortest()
+                piece = doc, at, ids[:gap]
+                self.pool.add((doc, at + gap, ids[gap:]))
+            pieces.append(piece)
+            gap -= len(piece[2])
+        return pieces
 
     def close(self) -> Iterator[tuple[int, list]]:
-        """Pack what is left; only the last sequence of a stream is padded."""
+        """Pack what is left into ever shorter windows, each a power of two, so that nothing is padded."""
         yield from self.pack()
-        if self.pool.tokens:
-            left = []
-            while self.pool.tokens:
-                left.append(self.pool.take(self.tiers[0]))
-            yield self.tiers[0], left
+        while self.pool.tokens:
+            window = min(self.tiers[0], 1 << (self.pool.tokens.bit_length() - 1))
+            yield window, self._fill(window)
 
 
 def pack(df: DataFrame, doc_id: str = "doc_id", text: str = "text", tiers: Sequence[int] = TIERS,
@@ -113,7 +114,7 @@ def pack(df: DataFrame, doc_id: str = "doc_id", text: str = "text", tiers: Seque
     """One row per piece of a document with its place in a sequence.
 
     Each partition of ``df`` is packed on its own in one pass, without a
-    shuffle, and pads at most one sequence. ``step_group`` numbers groups of
+    shuffle; what is left of it fills a few shorter windows. ``step_group`` numbers groups of
     sequences of one window size that hold ``group_tokens`` tokens together.
     NULL texts count as empty and become the end id alone; rows with equal ids
     are separate documents.
@@ -128,7 +129,7 @@ def pack(df: DataFrame, doc_id: str = "doc_id", text: str = "text", tiers: Seque
         def place(windows: Iterator[tuple[int, list]]) -> None:
             nonlocal number
             for window, pieces in windows:
-                group = first + (dealt[window] // max(1, group_tokens // window)) * len(packer.tiers) + packer.tiers.index(window)
+                group = first + (dealt[window] // max(1, group_tokens // window)) * 64 + window.bit_length()
                 dealt[window] += 1
                 offset = 0
                 for (doc, total), start, ids in pieces:

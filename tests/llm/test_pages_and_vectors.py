@@ -50,6 +50,17 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert embedding_duplicates.linked_vectors(df.limit(0)).count() == 0
 
 
+def test_equal_vectors_count_as_links_of_each_other(spark):
+    rng = np.random.default_rng(6)
+    same, near = rng.normal(size=16), rng.normal(size=16) * 0.01
+    rows = [(i, same.tolist(), 0) for i in range(5000)] + [(5000 + i, (same + near).tolist(), 0) for i in range(3)]
+    # An id that stands for two vectors ties their groups together.
+    rows += [(6000, (-same).tolist(), 0), (6000, same.tolist(), 0), (6001, (-same).tolist(), 0), (7000, same[:5].tolist(), 1), (7001, same[:5].tolist(), 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {(r.vec_id, r.n_links, r.component_id) for r in embedding_duplicates.linked_vectors(df).collect()}
+    assert got == {*((i, 5003, 0) for i in range(5003)), (6000, 5003, 0), (6001, 1, 0), (7000, 1, 7000), (7001, 1, 7000)}
+
+
 def test_vectors_of_every_length_link_with_their_like(spark):
     rng = np.random.default_rng(5)
     rows = [(0, rng.normal(size=80).tolist(), 0)]
