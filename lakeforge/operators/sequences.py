@@ -27,10 +27,11 @@ def running_sum(df: DataFrame, key: str, order: Sequence[Column], amount: Column
     shared checkpoint folder, so each partition's slice of a key keeps its
     place and no key is ordered in one task.
     """
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, small neighbouring partitions are merged at run time.
+    parts = [partitions] if partitions else []
     sort = [F.col(key).asc_nulls_first(), *order]
     ranged = (df.withColumn("_amt", amount)
-              .repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+              .repartitionByRange(*parts, *sort).sortWithinPartitions(*sort)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_m", F.monotonically_increasing_id())
               .checkpoint(eager=True))
