@@ -1,9 +1,10 @@
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
 
-from lakeforge.sources.extract import SOURCE_COLUMNS, kept_lines, quarantined_lines, typed_extract, validate
+from lakeforge.sources.extract import SOURCE_COLUMNS, ExtractStore, kept_lines, quarantined_lines, typed_extract, validate
 
 
 def _row(row_id, order_date, ship_date, order_id="O1", customer_id="C1", product_id="P1", name="Ann Lee "):
@@ -59,3 +60,16 @@ def test_kept_lines_are_typed_and_untouched(validated):
 def test_quarantine_keeps_raw_dates(validated):
     bad = {r.row_id: r for r in quarantined_lines(validated).collect()}
     assert bad[7].raw_order_date == "N/A" and bad[10].raw_ship_date == "TBD" and bad[8].raw_order_date == ""
+
+
+def test_ingest_keeps_no_copy_of_the_source(spark, monkeypatch):
+    # Made-up extract rows for the test: two good lines and one without a date.
+    raw = spark.createDataFrame([_row(1, "1/5/2023", None), _row(2, "1/6/2023", None), _row(3, None, None)], SCHEMA)
+    monkeypatch.setattr(type(raw), "persist", lambda *_: pytest.fail("a copy of the source fills the executors' disks"))
+    writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    store = ExtractStore(spark, tempfile.mkdtemp(prefix="ingest-"))
+    assert store.ingest(raw) == ["f1.csv"] and store.ingest(raw) == []
+    assert sorted(r.row_id for r in store.lines().collect()) == [1, 2]
+    assert [r.row_id for r in store.quarantine().collect()] == [3]
+    assert (store.records()["f1.csv"]["lines_read"], store.records()["f1.csv"]["lines_rejected"]) == (3, 1)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
