@@ -1,7 +1,8 @@
 """Streaming load of extract files: daily sales with each line counted once.
 
-Files are read as they land, one per micro-batch, in arrival order. Every row
-is validated as the batch ingest validates it. Two queries share the source:
+Files are read as they land, in arrival order; a micro-batch takes as many as
+fit its size. Every row is validated as the batch ingest validates it. Two
+queries share the source:
 
 - failing rows are appended to a quarantine table (file sink, exactly once);
 - valid rows go to a ``foreachBatch`` sink that keeps one copy per ``row_id``
@@ -17,7 +18,6 @@ counts a file.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +39,11 @@ RAW_SCHEMA = T.StructType(SOURCE_SCHEMA.fields + [T.StructField(n, t) for n, t i
 RESULT_COLUMNS = ["order_date", "lines", "sales"]
 RESULT_SCHEMA = "order_date date, lines bigint, sales decimal(22,3)"
 
-SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("order_date", T.DateType()),
+                            T.StructField("sales", T.DecimalType(12, 3)), T.StructField("batch_id", T.LongType())])
+
+# A micro-batch ends with the file that brings it to this size.
+BATCH_BYTES = 512 << 20
 
 
 class DailySalesSink:
@@ -64,42 +68,40 @@ class DailySalesSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in self._versions() if v < batch_id]
-        lines = first_copies(batch).select("row_id", "order_date", "sales").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            seen_path = f"{self.root}/seen_ids"
-            fresh = lines
-            if earlier:
-                fresh = lines.join(read_parts(self.spark, seen_path, "batch_id", earlier, SEEN_SCHEMA), "row_id", "left_anti")
-            write_part(fresh.select("row_id"), seen_path, "batch_id", batch_id)
-            new_ids = read_parts(self.spark, seen_path, "batch_id", [batch_id], SEEN_SCHEMA).select("row_id")
-            delta = (lines.join(new_ids, "row_id", "left_semi").groupBy("order_date")
-                     .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_sales")))
-            if earlier:
-                previous = self.spark.read.parquet(self._path(earlier[-1]))
-                both = previous.join(delta, "order_date", "full")
-                sales = F.when(F.col("sales").isNull() & F.col("_sales").isNull(), F.lit(None)).otherwise(
-                    F.coalesce(F.col("sales"), F.lit(0)) + F.coalesce(F.col("_sales"), F.lit(0)))
-                merged = both.select(
-                    "order_date",
-                    (F.coalesce(F.col("lines"), F.lit(0)) + F.coalesce(F.col("_lines"), F.lit(0))).alias("lines"),
-                    sales.cast("decimal(22,3)").alias("sales"))
-            else:
-                merged = delta.select("order_date", F.col("_lines").alias("lines"),
-                                      F.col("_sales").cast("decimal(22,3)").alias("sales"))
-            merged.write.mode("overwrite").parquet(self._path(batch_id))
-        finally:
-            lines.unpersist()
+        counted = f"{self.root}/seen_ids"
+        fresh = first_copies(batch).select("row_id", "order_date", "sales")
+        if earlier:
+            seen = read_parts(self.spark, counted, "batch_id", earlier, SEEN_SCHEMA).select("row_id")
+            fresh = fresh.join(seen, "row_id", "left_anti")
+        # The totals add up what was stored, so the batch is read and compared once.
+        write_part(fresh, counted, "batch_id", batch_id)
+        delta = (read_parts(self.spark, counted, "batch_id", [batch_id], SEEN_SCHEMA).groupBy("order_date")
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_sales")))
+        if earlier:
+            previous = self.spark.read.parquet(self._path(earlier[-1]))
+            both = previous.join(delta, "order_date", "full")
+            sales = F.when(F.col("sales").isNull() & F.col("_sales").isNull(), F.lit(None)).otherwise(
+                F.coalesce(F.col("sales"), F.lit(0)) + F.coalesce(F.col("_sales"), F.lit(0)))
+            merged = both.select(
+                "order_date",
+                (F.coalesce(F.col("lines"), F.lit(0)) + F.coalesce(F.col("_lines"), F.lit(0))).alias("lines"),
+                sales.cast("decimal(22,3)").alias("sales"))
+        else:
+            merged = delta.select("order_date", F.col("_lines").alias("lines"),
+                                  F.col("_sales").cast("decimal(22,3)").alias("sales"))
+        merged.write.mode("overwrite").parquet(self._path(batch_id))
         self.log.commit(f"{batch_id:012d}", {"batch_id": batch_id})
 
 
-def daily_sales_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def daily_sales_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every extract file available in ``landing``; return the daily sales table.
 
+    A micro-batch takes ``files_per_batch`` files, or ``BATCH_BYTES`` if no number is given.
     ``root`` holds the checkpoints, the quarantine and the result table; run
     again after more files land and only the new files are read.
     """
-    raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    raw = spark.readStream.schema(RAW_SCHEMA).option(*limit).parquet(landing)
     validated = validate(typed_extract(raw))
     sink = DailySalesSink(spark, f"{root}/daily_sales")
     with folder_lock(root):
