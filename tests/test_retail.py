@@ -68,3 +68,12 @@ def test_sales_quantiles_within_rank_error(spark, odd):
             target = -(-p * n // 1)
             ranks = [k + 1 for k, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_lines_are_compared(spark, small):
+    plan = _plan(retail.replayed_lines(spark, small))
+    assert "LeftSemi" in plan[plan.index("Expand"):]
