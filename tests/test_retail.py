@@ -74,6 +74,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_picked_after_the_shuffle(spark, small):
+    plan = _plan(retail.first_copies(retail.kept_lines(spark, small)))
+    assert "WindowGroupLimit" not in plan[plan.index("Exchange"):]
+
+
 def test_only_repeated_lines_are_compared(spark, small):
     plan = _plan(retail.replayed_lines(spark, small))
     assert "LeftSemi" in plan[plan.index("Expand"):]
