@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lakeforge.operators.scd2 import (PARTITION_BITS, ROW_BITS, add_surrogate_key, apply_batches, initial_versions, packed_key,
-                                      versions_before)
+                                      value_key, versions_before)
 from lakeforge.operators.storage import CommitLog, Journal
 
 
@@ -72,3 +72,9 @@ def test_load_dates_close_and_open_versions(spark):
         assert rows(versions_before(one_by_one, day(month), day(1))) == rows(before)
         assert rows(versions_before(result, day(month), day(1))) == rows(before)
     assert rows(one_by_one) == rows(result)
+
+
+def test_value_keys_tell_missing_values_apart(spark):
+    rows = [("a", "b", None), ("a", None, "b"), (None, "a", "b"), ("ab", None, None), ("a", "b", ""), (None, None, None)]
+    df = spark.createDataFrame(rows * 2, "x string, y string, z string")
+    assert df.select(value_key("x", "y", "z")).distinct().count() == len(rows)
