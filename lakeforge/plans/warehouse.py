@@ -22,7 +22,8 @@ The two loads bind order lines differently:
 - mart: lines bind by business id alone (an id with two versions fans out),
   lines without all three bindings drop, and later batches skip every line
   of an order id stored by an earlier batch. Newly opened customer versions
-  end on 9999-12-31.
+  end on 9999-12-31. Lines are stored with the attributes of their versions,
+  which never change, so reports don't join them again.
 
 Stored order lines are sorted by order date. A star run compares its lines only
 with stored ones of the same order months, which the scan finds by the files'
@@ -64,7 +65,10 @@ _ORDER_FIELDS = [T.StructField(c, T.DecimalType(12, 2)) if c == "profit" else LI
 SCHEMAS = {
     "locations": T.StructType([_KEY[3], *[LINE_SCHEMA[c] for c in LOCATION_COLS], _DATE]),
     "star_orders": T.StructType([_KEY[0], *_ORDER_FIELDS, *_KEY[1:], _DATE]),
-    "mart_orders": T.StructType([*_ORDER_FIELDS, *_KEY[1:], _DATE]),
+    "mart_orders": T.StructType([
+        *_ORDER_FIELDS, *[LINE_SCHEMA[c] for c in ("customer_id", *CUSTOMER_ATTRS)], T.StructField("customer_valid_from", T.DateType()),
+        *[LINE_SCHEMA[c] for c in ("product_id", *PRODUCT_ATTRS)], T.StructField("product_valid_from", T.DateType()),
+        *[LINE_SCHEMA[c] for c in LOCATION_COLS], _DATE]),
 }
 
 # Names the rules by which rows are stored and keyed. A warehouse stored by others is left alone, and loaded anew.
@@ -126,16 +130,12 @@ def bind_locations(lines: DataFrame) -> DataFrame:
     return lines.withColumn("location_pk", F.when(is_complete(LOCATION_COLS), location_key()))
 
 
-def bind_current(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with every customer and product version current after their load date, and their location."""
-    def current(df: DataFrame, versions: DataFrame, key: str, business_id: str) -> DataFrame:
-        v = versions.select(key, F.col(business_id).alias("_id"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-        on = [df[business_id] == v["_id"], valid_on("_from", "_to", df["load_date"])]
-        return lookup(df, v, on).drop("_id", "_from", "_to")
-
-    located = bind_locations(lines).where("location_pk IS NOT NULL").select(*ORDER_COLS, "customer_id", "product_id", "location_pk", "load_date")
-    bound = current(current(located, customers, "customer_pk", "customer_id"), products, "product_pk", "product_id")
-    return bound.select(*LINE_KEY, "load_date")
+def bind_current(lines: DataFrame, business_id: str, versions: DataFrame, **columns: str) -> DataFrame:
+    """Lines with every version of their ``business_id`` current after their load date, and the named columns of it."""
+    v = versions.select(F.col(business_id).alias("_id"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+                        *[F.col(c).alias(name) for name, c in columns.items()])
+    on = [lines[business_id] == v["_id"], valid_on("_from", "_to", lines["load_date"])]
+    return lookup(lines, v, on).drop("_id", "_from", "_to")
 
 
 class Warehouse:
@@ -245,7 +245,10 @@ class Warehouse:
 
     def _star_rows(self, lines: DataFrame, customers: DataFrame, products: DataFrame,
                    first: dt.date, since: dt.date, parts: list) -> DataFrame:
-        bound = bind_current(lines.where(F.col("load_date") > F.lit(first)), customers, products)
+        later = bind_locations(lines.where(F.col("load_date") > F.lit(first))).where("location_pk IS NOT NULL")
+        later = later.select(*ORDER_COLS, "customer_id", "product_id", "location_pk", "load_date")
+        bound = bind_current(bind_current(later, "customer_id", customers, customer_pk="customer_pk"),
+                             "product_id", products, product_pk="product_pk").select(*LINE_KEY, "load_date")
         # Equal lines become one, except later ones with a NULL, which equal nothing.
         bound = bound.withColumn("_copy", F.when(~is_complete(LINE_KEY), F.monotonically_increasing_id()))
         if first >= since:
@@ -273,10 +276,15 @@ class Warehouse:
         if parts:
             known = self._rows("orders", parts).select("order_id").distinct()
             lines = lines.join(known, "order_id", "left_anti")
+        # Every id has a current version once its load is applied, so a line is stored if its address is complete.
         # An order counts as known once a load stored a line of it.
         stored_by = F.min("load_date").over(Window.partitionBy("order_id"))
-        bound = bind_current(lines, customers, products).withColumn("_stored_by", stored_by)
-        return bound.where("load_date = _stored_by").drop("_stored_by")
+        new = (lines.where(is_complete(LOCATION_COLS)).select(*ORDER_COLS, "customer_id", "product_id", *LOCATION_COLS, "load_date")
+               .withColumn("_stored_by", stored_by).where("load_date = _stored_by").drop("_stored_by"))
+        attributes = lambda attrs, valid_from: {**{a: a for a in attrs}, valid_from: "valid_from"}
+        bound = bind_current(new, "customer_id", customers, **attributes(CUSTOMER_ATTRS, "customer_valid_from"))
+        bound = bind_current(bound, "product_id", products, **attributes(PRODUCT_ATTRS, "product_valid_from"))
+        return bound.select(*SCHEMAS["mart_orders"].names)
 
     def run(self, store: ExtractStore) -> list[dt.date]:
         """Apply every load date whose files aren't all applied, and all dates after it."""
@@ -304,6 +312,8 @@ class Warehouse:
     # ---- derived views ---------------------------------------------------
     def bound_orders(self) -> DataFrame:
         """Order lines with the attributes of their bound versions (NULL when unbound)."""
+        if self.kind == "mart":
+            return self.orders()
         c = self.customers().select("customer_pk", "customer_id", *CUSTOMER_ATTRS,
                                     F.col("valid_from").alias("customer_valid_from"),
                                     F.col("is_current").alias("is_current_customer"))

@@ -304,3 +304,22 @@ def test_concurrent_loads_apply_each_batch_once(spark, hand_folder, tmp_path):
     for rows in results:
         assert (len(rows), int(sum(r.sales for r in rows))) == (4, 200)
     assert star.star_orders(spark, str(copy)).count() == 7
+
+
+def test_reports_read_mart_lines_without_joining_versions_again(spark, hand_folder):
+    plan = mart.mart_orders(spark, hand_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_binding_lines_sorts_none_of_them(spark):
+    from lakeforge.plans.warehouse import bind_current, bind_locations
+
+    lines = spark.createDataFrame([("C1", dt.date(2024, 2, 1), "XX", "Ulm", "S", "01", "East")],
+                                  "customer_id string, load_date date, country string, city string, state string, postal_code string, region string")
+    versions = spark.createDataFrame([(7, "C1", dt.date(2024, 1, 1), None)], "customer_pk long, customer_id string, valid_from date, valid_to date")
+    located = bind_locations(lines.union(lines.replace("Ulm", None, "city")))
+    assert [r.location_pk is None for r in located.collect()] == [False, True]
+    bound = bind_current(located, "customer_id", versions, customer_pk="customer_pk")
+    assert [r.customer_pk for r in bound.collect()] == [7, 7]
+    plan = bound._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
