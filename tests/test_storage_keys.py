@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.scd2 import (PARTITION_BITS, ROW_BITS, add_surrogate_key, apply_batches, initial_versions, packed_key,
                                       value_key, versions_before)
-from lakeforge.operators.storage import CommitLog, Journal
+from lakeforge.operators.storage import LOAD_PARTITION_BYTES, CommitLog, Journal, small_partitions
 
 
 def test_commit_log_round_trip(spark, tmp_path):
@@ -78,3 +78,16 @@ def test_value_keys_tell_missing_values_apart(spark):
     rows = [("a", "b", None), ("a", None, "b"), (None, "a", "b"), ("ab", None, None), ("a", "b", ""), (None, None, None)]
     df = spark.createDataFrame(rows * 2, "x string, y string, z string")
     assert df.select(value_key("x", "y", "z")).distinct().count() == len(rows)
+
+
+def test_small_partitions_keep_smaller_settings(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, expected in (("64MB", LOAD_PARTITION_BYTES), ("1m", 1 << 20)):
+            spark.conf.set(name, size)
+            with small_partitions(spark):
+                assert int(spark.conf.get(name)) == expected
+            assert spark.conf.get(name) == size
+    finally:
+        spark.conf.set(name, before)

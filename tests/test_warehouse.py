@@ -7,7 +7,8 @@ import pytest
 import warehouse_reference as ref
 from compare import duckdb_rows
 
-from lakeforge.plans import mart, retail, star
+from lakeforge.operators.storage import LOAD_PARTITION_BYTES
+from lakeforge.plans import mart, retail, star, warehouse
 
 ORDER_ATTRS = ["order_id", "order_date", "ship_date", "ship_mode", "sales", "quantity", "discount", "profit",
                "customer_id", "customer_name", "segment", "customer_valid_from", "product_id", "category",
@@ -323,3 +324,10 @@ def test_binding_lines_sorts_none_of_them(spark):
     assert [r.customer_pk for r in bound.collect()] == [7, 7]
     plan = bound._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_a_mart_load_takes_small_partitions(spark, hand_folder, monkeypatch):
+    name, sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    monkeypatch.setattr(warehouse, "build_mart_sales", lambda wh: sizes.append(int(spark.conf.get(name))))
+    warehouse.mart_warehouse(spark, hand_folder)
+    assert sizes == [LOAD_PARTITION_BYTES]
