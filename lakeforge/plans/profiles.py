@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.operators.ranking import first_per_key
-from lakeforge.operators.storage import CommitLog, read_parts, write_part
+from lakeforge.operators.storage import CommitLog, read_parts, small_partitions, write_part
 from lakeforge.plans.retail import KEPT_LINES_CTE
 from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.extract import ExtractStore, extract_store
@@ -45,6 +45,21 @@ def _later(a: dict[str, Column], b: dict[str, Column]) -> Column:
     return out
 
 
+def latest_lines(batch: DataFrame) -> DataFrame:
+    """The latest line of each customer.
+
+    A task sorts its lines to pick them. They are dealt out first, since an input task can hold far more lines than a
+    shuffled one; by row too, so that a large account is shared between tasks.
+    """
+    return first_per_key(
+        batch.repartition("customer_id", "row_id"), ["customer_id"],
+        [F.desc("order_date"), F.desc("row_id"), F.desc("load_date"), F.asc("source_file"),
+         F.asc_nulls_first("customer_name"), F.asc_nulls_first("segment"), F.asc_nulls_first("city")],
+    ).select("customer_id", "customer_name", "segment", "city", F.col("order_date").alias("last_order_date"),
+             F.col("row_id").alias("last_row_id"), F.col("load_date").alias("_load_date"),
+             F.col("source_file").alias("_source_file"))
+
+
 class ProfileTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,13 +79,7 @@ class ProfileTable:
         return read_parts(self.spark, f"{self.root}/pairs", "load_date", dates, PAIR_SCHEMA)
 
     def merge(self, batch: DataFrame, load_date: dt.date, earlier: list[dt.date], files: list[str]) -> None:
-        latest = first_per_key(
-            batch, ["customer_id"],
-            [F.desc("order_date"), F.desc("row_id"), F.desc("load_date"), F.asc("source_file"),
-             F.asc_nulls_first("customer_name"), F.asc_nulls_first("segment"), F.asc_nulls_first("city")],
-        ).select("customer_id", "customer_name", "segment", "city", F.col("order_date").alias("last_order_date"),
-                 F.col("row_id").alias("last_row_id"), F.col("load_date").alias("_load_date"),
-                 F.col("source_file").alias("_source_file"))
+        latest = latest_lines(batch)
         pairs = batch.select("customer_id", "row_id").distinct()
         if earlier:
             pairs = pairs.join(self._seen_pairs(earlier).select("customer_id", "row_id"), ["customer_id", "row_id"],
@@ -113,7 +122,7 @@ def customer_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the profile table up to date with every ingested batch and return it."""
     store = extract_store(spark, folder)
     root = state_folder(spark, "profiles", table_path(folder, "retail_extract"))
-    with folder_lock(root):
+    with folder_lock(root), small_partitions(spark):
         table = ProfileTable(spark, root)
         table.run(store)
     return table.current()

@@ -1,7 +1,7 @@
 import pytest
 from compare import assert_same, duckdb_rows
 
-from lakeforge.plans import census_model, profiles
+from lakeforge.plans import census_model, profiles, retail
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd"])
@@ -30,3 +30,8 @@ def test_salary_classifier_beats_majority_class(spark, odd):
     negatives = [r.p_high for r in scored if r.salary != ">50K"]
     wins = sum((p > n) + 0.5 * (p == n) for p in positives for n in negatives)
     assert wins / (len(positives) * len(negatives)) >= 0.75
+
+
+def test_latest_lines_are_picked_after_a_shuffle(spark, small):
+    plan = profiles.latest_lines(retail.kept_lines(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.rindex("WindowGroupLimit"):]
