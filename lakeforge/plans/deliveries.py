@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.storage import small_partitions
+from lakeforge.operators.storage import small_partitions, stored_bytes
 from lakeforge.plans.warehouse import FACT_COLUMNS, Warehouse, publish_star, published
 from lakeforge.session import folder_lock, state_folder
 from lakeforge.sources.delivered_csv import DeliveredStore, judged
@@ -36,7 +36,7 @@ def csv_fault_list(spark: SparkSession, folder: str) -> DataFrame:
 def csv_warehouse(spark: SparkSession, files: DataFrame, source: str) -> tuple[Warehouse, DeliveredStore]:
     """Judge the new files of a source, apply what they bring and publish the star schema."""
     root = state_folder(spark, "csv", source)
-    with folder_lock(root), small_partitions(spark):
+    with folder_lock(root), small_partitions(spark, stored_bytes(spark, source)):
         store = DeliveredStore(spark, f"{root}/deliveries")
         store.ingest(files)
         wh = Warehouse(spark, f"{root}/star", "star")

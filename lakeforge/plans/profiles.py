@@ -122,7 +122,7 @@ def customer_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the profile table up to date with every ingested batch and return it."""
     store = extract_store(spark, folder)
     root = state_folder(spark, "profiles", table_path(folder, "retail_extract"))
-    with folder_lock(root), small_partitions(spark):
+    with folder_lock(root), small_partitions(spark, store.stored_bytes()):
         table = ProfileTable(spark, root)
         table.run(store)
     return table.current()

@@ -91,3 +91,15 @@ def test_small_partitions_keep_smaller_settings(spark):
             assert spark.conf.get(name) == size
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_larger_source_is_loaded_in_more_partitions(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before, source_bytes = spark.conf.get(name, None), 1 << 30
+    with small_partitions(spark, source_bytes):
+        assert int(spark.conf.get(name)) * LOAD_PARTITION_BYTES >= 2 * source_bytes
+        plan = spark.range(100).groupBy(F.col("id") % 7).count()._jdf.queryExecution().executedPlan().toString()
+        assert f", {spark.conf.get(name)})" in plan
+    assert spark.conf.get(name, None) == before
+    with small_partitions(spark):
+        assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
