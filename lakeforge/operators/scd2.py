@@ -93,34 +93,36 @@ def apply_batches(versions: DataFrame, staged: DataFrame, key: str, business_id:
     as there are load dates, so none is too large to order in one task.
     """
     attrs = list(attributes)
-    by_date = Window.partitionBy(business_id).orderBy("load_date")
-    differs_from_last = F.row_number().over(by_date) == 1
+    none = lambda kind: F.lit(None).cast(kind)
+    # Versions and staged tuples of an id meet in one shuffle, and one sort serves every window below.
+    rows = versions.select(key, business_id, *attrs, "valid_from", "valid_to", "is_current", none("date").alias("_staged")).unionByName(
+        staged.select(none("bigint").alias(key), business_id, *attrs, F.col("load_date").alias("valid_from"),
+                      none("date").alias("valid_to"), F.lit(False).alias("is_current"), F.col("load_date").alias("_staged")))
+    rows = rows.withColumn("_is_staged", F.col("_staged").isNotNull()).repartition(business_id)
+    by_date = Window.partitionBy(business_id, "_is_staged").orderBy("_staged")
+    of_id = Window.partitionBy(business_id)
+
+    first_of_kind = F.row_number().over(by_date) == 1
+    differs_from_last = first_of_kind
     for a in attrs:
         differs_from_last = differs_from_last | ~F.col(a).eqNullSafe(F.lag(a).over(by_date))
-    changes = (staged.select(business_id, *attrs, "load_date").withColumn("_changed", differs_from_last).where("_changed")
-               .withColumn("_next", F.lead("load_date").over(by_date))
-               .withColumn("_first", F.row_number().over(by_date) == 1))
-
-    s = changes.where("_first").select(F.col(business_id).alias("_s_id"), F.col("load_date").alias("_s_date"),
-                                       F.col("_next").alias("_s_next"), *[F.col(a).alias(f"_s_{a}") for a in attrs])
-    joined = versions.join(s, versions[business_id] == s["_s_id"], "left")
-    changed = differs([F.col(a) for a in attrs], [F.col(f"_s_{a}") for a in attrs])
+    rows = (rows.withColumn("_changed", differs_from_last).where("_changed OR NOT _is_staged")
+            .withColumn("_next", F.lead("_staged").over(by_date))
+            .withColumn("_first", F.col("_is_staged") & first_of_kind))
+    staged_first = F.max(F.when(F.col("_first"), F.struct("_staged", "_next", *attrs))).over(of_id)
+    rows = rows.withColumn("_s", staged_first).withColumn(
+        "_same", F.col("_s").isNotNull() & ~differs([F.col(a) for a in attrs], [F.col(f"_s.{a}") for a in attrs]))
+    stands = F.max(F.col("is_current") & F.col("_same")).over(of_id)
+
     # A current version ends with the first staged tuple, or with the second if it equals the first.
-    end = F.when(F.col("is_current") & F.col("_s_id").isNotNull(),
-                 F.when(changed, F.col("_s_date")).otherwise(F.col("_s_next")))
-    kept = joined.select(key, business_id, *attrs, "valid_from",
-                         F.coalesce(F.date_sub(end, 1), "valid_to").alias("valid_to"),
-                         (F.col("is_current") & end.isNull()).alias("is_current"))
-
-    current = versions.where("is_current").select(
-        F.col(business_id).alias("_c_id"), *[F.col(a).alias(f"_c_{a}") for a in attrs])
-    same = [changes["_first"], changes[business_id] == current["_c_id"]] + [
-        changes[a].eqNullSafe(current[f"_c_{a}"]) for a in attrs]
-    opened = changes.join(current, same, "left_anti").select(
-        F.lit(None).cast("bigint").alias(key), business_id, *attrs, F.col("load_date").alias("valid_from"),
-        F.coalesce(F.date_sub("_next", 1), F.lit(open_end).cast("date")).alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"))
-    return kept.unionByName(opened)
+    end = F.when(F.col("is_current") & F.col("_s").isNotNull(),
+                 F.when(F.col("_same"), F.col("_s._next")).otherwise(F.col("_s._staged")))
+    opened = F.col("_is_staged")
+    return rows.withColumn("_stands", stands).where("NOT (_first AND _stands)").select(
+        key, business_id, *attrs, "valid_from",
+        F.when(opened, F.coalesce(F.date_sub("_next", 1), F.lit(open_end).cast("date")))
+        .otherwise(F.coalesce(F.date_sub(end, 1), "valid_to")).alias("valid_to"),
+        F.when(opened, F.col("_next").isNull()).otherwise(F.col("is_current") & end.isNull()).alias("is_current"))
 
 
 def versions_before(versions: DataFrame, load_date: dt.date, first_date: dt.date, open_end: dt.date | None = None) -> DataFrame:

@@ -103,3 +103,12 @@ def test_a_larger_source_is_loaded_in_more_partitions(spark):
     assert spark.conf.get(name, None) == before
     with small_partitions(spark):
         assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_pending_loads_move_the_rows_of_an_id_once(spark):
+    versions = initial_versions(spark.range(3).selectExpr("id", "'A' AS seg"), dt.date(2024, 1, 1)).withColumn("pk", F.lit(None).cast("bigint"))
+    staged = spark.range(3).selectExpr("id", "'B' AS seg", "DATE'2024-02-01' AS load_date")
+    after = apply_batches(versions, staged, "pk", "id", ["seg"])
+    assert after.count() == 6
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
